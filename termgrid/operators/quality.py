@@ -83,7 +83,9 @@ def quarantine_rows(schedule: DataFrame) -> DataFrame:
     )
 
 
-_DAY_RANK = F.create_map(*[x for i, d in enumerate("MTWRFS") for x in (F.lit(d), F.lit(i))])
+def _day_rank(d: F.Column) -> F.Column:
+    """M, T, W, R, F, S as 0..5 and any other letter as 6."""
+    return F.coalesce(F.nullif(F.instr(F.lit("MTWRFS"), d), F.lit(0)) - 1, F.lit(6))
 
 
 def sections_from_meetings(schedule: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def sections_from_meetings(schedule: DataFrame) -> DataFrame:
     )
     ranked = F.sort_array(
         F.transform(
-            "_days", lambda d: F.struct(F.coalesce(_DAY_RANK[d], F.lit(6)).alias("r"), d.alias("d"))
+            "_days", lambda d: F.struct(_day_rank(d).alias("r"), d.alias("d"))
         )
     )
     return g.select(

@@ -214,8 +214,9 @@ def request_stream(
                 answers = rq.answer_free_room_requests(batch, schedule).persist()
                 details = rq.free_request_windows(batch, schedule, answers)
             else:
-                answers = rq.answer_search_requests(batch, schedule).persist()
-                details = rq.search_request_meetings(batch, schedule)
+                courses = rq.search_courses(batch, schedule)
+                answers = rq.answer_search_requests(batch, schedule, courses=courses).persist()
+                details = rq.search_request_meetings(batch, schedule, courses=courses)
             _write_batch(answers, f"{out_root}/answers", batch_id, [])
             _write_batch(details, f"{out_root}/details", batch_id, [])
             answers.unpersist()
