@@ -88,8 +88,8 @@ def train(labelled: DataFrame, documents_per_language: int = 500, least_document
     """Fit the filter to rows with text and lang (rows without either are left out).
 
     About ``documents_per_language`` documents of each language are taken, chosen
-    by a hash of their text, so the model and what reaches the driver stay the same
-    size for any input. N-grams found in fewer than ``least_documents`` of them are noise.
+    by a hash of their text and each text once, so the model and what reaches the
+    driver stay the same size for any input. N-grams found in fewer than ``least_documents`` of them are noise.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
@@ -100,7 +100,7 @@ def train(labelled: DataFrame, documents_per_language: int = 500, least_document
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents_per_language / counts[k]))])
     number = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = labelled.where(draw < share[F.col("lang")]).select("text", number[F.col("lang")].alias("language"))
+    sample = labelled.where(draw < share[F.col("lang")]).select("text", number[F.col("lang")].alias("language")).distinct()
     out = arrow_schema("language int, ngram long")
 
     def grams(batches):
@@ -133,7 +133,7 @@ def identify(documents: DataFrame, model: LanguageFilter, extra: tuple[Column, .
     The model that is broadcast has a fixed size per 64 languages.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.cells))
-    given = documents.select("doc_id", *extra, "text")
+    given = documents.select("doc_id", *extra, F.col("text").alias("_text"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[:-1]),
                         "lang_pred string, score double"])
     out = arrow_schema(schema)
@@ -141,7 +141,7 @@ def identify(documents: DataFrame, model: LanguageFilter, extra: tuple[Column, .
     def run(batches):
         fitted = LanguageFilter(*shared.value)
         for part in slices(batches):
-            found = [fitted.identify(t) for t in part.column("text").to_pylist()]
+            found = [fitted.identify(t) for t in part.columns[-1].to_pylist()]
             names, scores = zip(*found)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(names), pa.array(scores)], schema=out)
 

@@ -15,8 +15,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from termgrid.llm.batches import arrow_schema, slices
 
@@ -203,3 +206,9 @@ def redact(text: str | None) -> str | None:
             parts += [text[at:start], f"<{kind.upper()}>"]
         at = max(at, end)
     return "".join([*parts, text[at:]])
+
+
+@F.pandas_udf(StringType())
+def redacted(texts: pd.Series) -> pd.Series:
+    """:func:`redact` for a column of texts; null stays null."""
+    return texts.map(redact, na_action="ignore")

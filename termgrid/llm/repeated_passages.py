@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema, slices
@@ -137,33 +137,39 @@ def covered(n_words: int, starts: list[int] | None, whole: bool | None, window:
     return np.cumsum(steps[:-1]) > 0
 
 
-def remove_repeated(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """doc_id, n_words, n_removed and text without words that an earlier document has in the same passage.
+def remove_repeated(
+    documents: DataFrame, window: int = WINDOW, one_space: bool = False, extra: tuple[Column, ...] = ()
+) -> DataFrame:
+    """doc_id, any ``extra`` columns, n_words, n_removed and text without passages an earlier document has.
 
     A word goes if a window of ``window`` words around it also starts in a document
-    with a smaller doc_id, as the texts were given. ``text`` is as before where
-    nothing is removed; else removed words go with the white space after them.
-    ``words`` has the kept words with one space between them. A null text has no
-    words and stays null; a row without doc_id is left as it is; rows that share a
-    doc_id are one document's and are treated alike.
+    with a smaller doc_id, as the texts were given. Removed words go with the white
+    space after them; ``one_space`` instead puts one space between all kept words.
+    A null text has no words and stays null (empty with ``one_space``); a row without
+    doc_id loses nothing; rows that share a doc_id are one document's and are
+    treated alike.
     """
-    schema = "doc_id long, n_words long, n_removed long, text string, words string"
+    given = documents.select("doc_id", *extra, F.col("text").alias("_text"))
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[:-1])
+    schema = f"{kept}, n_words long, n_removed long, text string"
     out = arrow_schema(schema)
 
     def run(batches):
         for part in slices(batches):
+            *given_columns, texts, all_starts, wholes = part.columns
             rows = []
-            for doc, text, starts, whole in zip(*(c.to_pylist() for c in part.columns)):
+            for text, starts, whole in zip(*(c.to_pylist() for c in (texts, all_starts, wholes))):
                 words = WORD.findall(text or "")
-                n = len(words)
+                n, left = len(words), words
                 if starts or whole:
-                    kept = ~covered(n, starts, whole, window)
-                    if not kept.all():
-                        spans = [m.start() for m in WORD.finditer(text)] + [len(text)]
-                        text = text[: spans[0]] + "".join(text[spans[i] : spans[i + 1]] for i in np.flatnonzero(kept))
-                        words = [words[i] for i in np.flatnonzero(kept)]
-                rows.append((doc, n, n - len(words), text, " ".join(words)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
-
-    found = repeated_windows(documents, window)
-    return documents.select("doc_id", "text").join(found, "doc_id", "left").mapInArrow(run, schema)
+                    places = np.flatnonzero(~covered(n, starts, whole, window))
+                    left = [words[i] for i in places]
+                    if len(left) < n and not one_space:
+                        edges = [m.start() for m in WORD.finditer(text)] + [len(text)]
+                        text = text[: edges[0]] + "".join(text[edges[i] : edges[i + 1]] for i in places)
+                rows.append((n, n - len(left), " ".join(left) if one_space else text))
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), list(out)[-3:])]
+            yield pa.RecordBatch.from_arrays([*given_columns, *columns], schema=out)
+
+    found = repeated_windows(documents, window).withColumnsRenamed({"doc_id": "_doc", "starts": "_starts", "whole": "_whole"})
+    return given.join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").mapInArrow(run, schema)
