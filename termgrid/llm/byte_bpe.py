@@ -1,18 +1,20 @@
 """Encode and decode texts with a byte-level BPE vocabulary, each distinct word once.
 
 Texts are cut into pre-tokens. Within a block of neighbouring documents each
-distinct pre-token becomes one row that lists its positions. The rows meet by
-word, the word is encoded, and its ids go back to the block, where they are put
-in place. The shuffles thus carry words once per block and small position
-differences instead of texts.
+distinct pre-token is listed once with its positions, and the lists are dealt out
+by word. There the word is encoded, and its ids go back to the block, where they
+are put in place. The shuffles thus carry words once per block and compressed
+positions instead of texts.
 """
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +23,15 @@ from termgrid.llm.batches import arrow_schema, slices
 from termgrid.llm.tokens import encode_piece, load, pretokens, read_vocabulary
 
 # Pre-tokens in a block; a block is put together again in one task.
-BLOCK = 1 << 20
-# A word with this share of a block's positions goes by block, not to the one task of its word.
+BLOCK = 1 << 21
+# Words are dealt out in this many lists per block.
+LISTS = 128
+# Input tasks whose lists of the same words meet; more tasks give more lists, not longer ones.
+TASKS = 512
+# A word with this share of a block's positions is dealt out by block too, not to the one task of its word.
 HOT = 1 / 4096
 
-_WORDS = "block long, word string, hot boolean, doc_id long, places binary"
-_IDS = "block long, ids binary, doc_id long, places binary"
+_WORDS = "block long, list int, words binary, places binary, docs array<long>"
 
 
 class _Numbers(dict):
@@ -37,35 +42,53 @@ class _Numbers(dict):
         return n
 
 
-def _narrow(values: np.ndarray) -> bytes:
-    """Numbers as bytes, one to four each, behind the width."""
-    most = int(values.max(initial=0))
-    width = 1 if most < 1 << 8 else 2 if most < 1 << 16 else 4
-    return bytes([width]) + values.astype(f"<u{width}").tobytes()
+def squeezed(*arrays: np.ndarray) -> bytes:
+    """Compress numbers below 2**32. Equal bytes of all numbers stand together, which compresses them best."""
+    planes = [np.ascontiguousarray(a.astype("<u4")[:, None].view(np.uint8).T).tobytes() for a in arrays]
+    sizes = np.array([len(a) for a in arrays], "<u4").tobytes()
+    return zstandard.ZstdCompressor(level=3).compress(sizes + b"".join(planes))
 
 
-def _wide(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+def unsqueezed(data: bytes, n: int) -> list[np.ndarray]:
+    """The ``n`` arrays that :func:`squeezed` was given."""
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    arrays, at = [], 4 * n
+    for size in raw[:at].view("<u4").tolist():
+        planes = raw[at : at + 4 * size].reshape(4, size)
+        arrays.append(np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64))
+        at += 4 * size
+    return arrays
 
 
 def _block_rows(block: int, numbers: _Numbers, coded: list[np.ndarray], docs: list) -> pa.RecordBatch:
-    """One row for each distinct word, and one without a word for each document."""
-    words = np.concatenate(coded)
-    order = np.argsort(words, kind="stable")
-    counts = np.bincount(words, minlength=len(numbers))
-    ends = np.cumsum(counts)
-    steps = np.diff(order, prepend=0)
-    first = ends - counts
-    steps[first] = order[first]
-    places = [_narrow(steps[a:b]) for a, b in zip(first.tolist(), ends.tolist())]
-    sizes = [int(n).to_bytes(4, "little") for n in map(len, coded)]
-    n, d = len(places), len(docs)
-    order_of_docs = [i.to_bytes(4, "little") + s for i, s in enumerate(sizes)]
+    """The block's words with their positions, in lists, and one row with its documents' lengths."""
+    tokens = np.concatenate(coded)
+    counts = np.bincount(tokens, minlength=len(numbers))
+    words = [w.encode("utf-8", "replace") for w in numbers]
+    lists = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+    lists = (lists + block * (counts > HOT * len(tokens))) % LISTS
+    order = np.argsort(lists, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    counts, lists = counts[order], lists[order]
+    places = np.argsort(rank[tokens], kind="stable")
+    steps, ends = np.diff(places, prepend=0), np.cumsum(counts)
+    begins = ends - counts
+    again = np.ones(len(steps), bool)
+    again[begins] = False
+    edges = np.flatnonzero(np.diff(lists, prepend=-1, append=LISTS)).tolist()
+    rows = []
+    for a, b in zip(edges, edges[1:]):
+        own = [words[i] for i in order[a:b].tolist()]
+        text = np.frombuffer(b"".join(own), np.uint8)
+        span = slice(begins[a], ends[b - 1])
+        firsts = np.diff(places[begins[a:b]], prepend=0)  # words are in the order in which they were first met
+        rows.append((block, int(lists[a]), squeezed(np.fromiter(map(len, own), np.int64, len(own)), text),
+                     squeezed(counts[a:b], firsts, steps[span][again[span]]), None))
+    rows.append((block, block % LISTS, None, squeezed(np.array([len(c) for c in coded])), docs))
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(n + d, block)), pa.array([*numbers, *[None] * d], pa.string()),
-         pa.array([*(counts >= max(64, HOT * len(words))).tolist(), *[True] * d]),
-         pa.array([*[None] * n, *docs], pa.int64()), pa.array([*places, *order_of_docs], pa.binary())],
-        names=["block", "word", "hot", "doc_id", "places"],
+        [pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["block", "list", "words", "places", "docs"]
     )
 
 
@@ -88,27 +111,32 @@ def _split(batches):
 
 def _joined(table: pa.Table) -> pa.Table:
     """Put the ids of a block's words in place and cut them at its documents."""
-    ids, docs, places = (table[c].to_pylist() for c in ("ids", "doc_id", "places"))
-    words = [i for i, x in enumerate(ids) if x is not None]
-    sizes = {int.from_bytes(places[i][:4], "little"): (docs[i], int.from_bytes(places[i][4:], "little"))
-             for i, x in enumerate(ids) if x is None}
-    order = [sizes[i] for i in range(len(sizes))]
-    total = sum(n for _, n in order)
-    word_at = np.zeros(total, np.int64)
-    for n, i in enumerate(words):
-        word_at[np.cumsum(_wide(places[i]))] = n
-    flat = np.frombuffer(b"".join(ids[i] for i in words), "<i4")
-    lengths = np.array([len(ids[i]) // 4 for i in words], np.int64)
-    starts = np.cumsum(lengths) - lengths
-    if total:
-        counts = lengths[word_at]
-        ends = np.cumsum(counts)
-        tokens = flat[np.repeat(starts[word_at] - (ends - counts), counts) + np.arange(ends[-1])]
-    else:
-        ends, tokens = np.zeros(0, np.int64), flat
-    cuts = np.concatenate(([0], ends))[np.cumsum([0, *(n for _, n in order)])]
+    rows = list(zip(*(table[c].to_pylist() for c in ("words", "places", "docs"))))
+    docs, sizes = next((d, unsqueezed(p, 1)[0]) for w, p, d in rows if w is None)
+    starts, counts = np.zeros((2, int(sizes.sum())), np.int64)
+    ids, held = [np.zeros(0, np.int64)], 0
+    for words, places, _ in rows:
+        if words is None:
+            continue
+        lengths, own = unsqueezed(words, 2)
+        times, firsts, steps = unsqueezed(places, 3)
+        begins = np.cumsum(times) - times
+        at = np.zeros(int(times.sum()), np.int64)
+        again = np.ones(len(at), bool)
+        again[begins] = False
+        at[again] = steps
+        at = np.cumsum(at)
+        at += np.repeat(np.cumsum(firsts) - at[begins], times)
+        starts[at] = np.repeat(held + np.cumsum(lengths) - lengths, times)
+        counts[at] = np.repeat(lengths, times)
+        ids.append(own)
+        held += len(own)
+    ends = np.cumsum(counts)
+    order = np.repeat(starts - (ends - counts), counts) + np.arange(counts.sum())
+    tokens = np.concatenate(ids).astype(np.int32)[order]
+    cuts = np.concatenate(([0], ends))[np.cumsum(np.concatenate(([0], sizes)))]
     lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens))
-    return pa.table([pa.array([d for d, _ in order], pa.int64()), lists], names=["doc_id", "ids"])
+    return pa.table([pa.array(docs, pa.int64()), lists], names=["doc_id", "ids"])
 
 
 def encode(documents: DataFrame, ranks: str) -> DataFrame:
@@ -119,29 +147,29 @@ def encode(documents: DataFrame, ranks: str) -> DataFrame:
     tables do: blocks are named by task and place.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_vocabulary(ranks))
-    out = arrow_schema(_IDS)
 
     def encoded(batches):
         encoding = load(shared.value)
 
         @lru_cache(maxsize=1 << 19)
-        def ids(word: str) -> bytes:
-            return np.array(encode_piece(encoding, word.encode("utf-8", "replace")), "<i4").tobytes()
+        def ids(word: bytes) -> list[int]:
+            return encode_piece(encoding, word)
+
+        def of(words: bytes) -> bytes:
+            lengths, text = unsqueezed(words, 2)
+            text, ends = text.astype(np.uint8).tobytes(), np.cumsum(lengths).tolist()
+            found = [ids(text[a:b]) for a, b in zip([0, *ends], ends)]
+            flat = np.fromiter((i for x in found for i in x), np.int64)
+            return squeezed(np.fromiter(map(len, found), np.int64, len(found)), flat)
 
         for part in batches:
-            found = [None if w is None else ids(w) for w in part.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("block"), pa.array(found, pa.binary()), part.column("doc_id"), part.column("places")],
-                schema=out,
-            )
+            found = pa.array([w and of(w) for w in part.column("words").to_pylist()], pa.binary())
+            yield part.set_column(2, "words", found)
 
-    words = documents.select("doc_id", "text").mapInArrow(_split, _WORDS)
-    spread = F.when(F.col("hot"), F.col("block")).otherwise(F.lit(-1))
-    by_word = words.repartition(F.when(~F.col("hot"), F.col("word")), spread)
+    lists = documents.select("doc_id", "text").mapInArrow(_split, _WORDS)
     return (
-        by_word.mapInArrow(encoded, _IDS)
-        .groupBy("block")
-        .applyInArrow(_joined, "doc_id long, ids array<int>")
+        lists.repartition("list", F.floor(F.col("block") / ((1 << 32) * TASKS))).mapInArrow(encoded, _WORDS)
+        .groupBy("block").applyInArrow(_joined, "doc_id long, ids array<int>")
     )
 
 
