@@ -115,15 +115,17 @@ def slot_range() -> tuple[Column, Column]:
 
     Slot i covers [480+30i, 510+30i). A meeting [s, e) overlaps slot i when
     s < 510+30i and 480+30i < e, which gives lo = floor((s-480)/30) and
-    hi = ceil((e-480)/30) - 1, clipped to 0..23. The caller keeps lo <= hi
+    hi = ceil((e-480)/30) - 1, clipped to 0..23. A meeting that does not end
+    after its start overlaps none, shown by hi = -1. The caller keeps lo <= hi
     and drops NULL times first (greatest/least skip NULLs).
     """
     s = start_minute()
     e = end_minute()
     lo = F.greatest(F.lit(0), F.floor((s - DAY_START_MIN) / SLOT_MIN).cast("int"))
-    hi = F.least(
+    last = F.least(
         F.lit(SLOTS_PER_DAY - 1), (F.ceil((e - DAY_START_MIN) / SLOT_MIN) - 1).cast("int")
     )
+    hi = F.when(e > s, last).otherwise(-1)
     return lo, hi
 
 

@@ -536,8 +536,8 @@ def free_room_listing(windows: DataFrame) -> DataFrame:
     a digit and has white space before it, else the whole room.
     """
     short = F.when(
-        F.col("room").rlike(r"(?U)^.*\s+(\S+\d+)$"),
-        F.regexp_extract("room", r"(?U)^.*\s+(\S+\d+)$", 1),
+        F.col("room").rlike(r"(?U)^.*\s+(\S*\d)$"),
+        F.regexp_extract("room", r"(?U)^.*\s+(\S*\d)$", 1),
     ).otherwise(F.col("room"))
     span = F.concat(F.col("start"), F.lit("-"), F.col("end"))
     cap = F.coalesce(F.col("capacity").cast("string"), F.lit("None"))

@@ -29,6 +29,7 @@ OCCUPANCY_SQL = f"""
 SELECT sc.code, sc.room, sc.weekday, sl.i, sc.semester
 FROM schedule sc JOIN ({SLOTS_SQL}) sl
   ON sc.starthour * 60 + sc.startmin < sl.s1 AND sl.s0 < sc.endhour * 60 + sc.endmin
+ AND sc.starthour * 60 + sc.startmin < sc.endhour * 60 + sc.endmin
 """
 
 ROOM_PROFILE_SQL = """
@@ -117,7 +118,7 @@ ORDER BY semester,
 FREE_ROOM_LISTING_SQL = f"""
 SELECT semester, weekday, room, campus, i,
        printf('%10s %1s %10s %10s %4d %4s', semester, weekday, start || '-' || "end",
-              CASE WHEN regexp_matches(room, '^.*\\s+(\\S+\\d+)$') THEN regexp_extract(room, '^.*\\s+(\\S+\\d+)$', 1) ELSE room END,
+              CASE WHEN regexp_matches(room, '^.*\\s+(\\S*\\d)$') THEN regexp_extract(room, '^.*\\s+(\\S*\\d)$', 1) ELSE room END,
               flex, coalesce(CAST(capacity AS VARCHAR), 'None')) AS line
 FROM ({_clock_sql(_windows_sql(TERM, _CODES, WINDOW_SLOTS))}) b
 """

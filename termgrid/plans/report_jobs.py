@@ -172,6 +172,7 @@ WITH slots AS (SELECT CAST(i AS INTEGER) AS i, 480 + 30 * i AS s0, 510 + 30 * i
 c AS (SELECT DISTINCT sc.semester, sc.room, sc.weekday, sl.i, sc.crn
       FROM schedule sc JOIN slots sl
         ON sc.starthour * 60 + sc.startmin < sl.s1 AND sl.s0 < sc.endhour * 60 + sc.endmin
+       AND sc.starthour * 60 + sc.startmin < sc.endhour * 60 + sc.endmin
       WHERE sc.room <> 'TBA' AND NOT sc.room ILIKE 'Virtual%')
 SELECT a.semester, a.room, a.crn AS crn_a, b.crn AS crn_b, count(*) AS slots
 FROM c a JOIN c b ON a.semester = b.semester AND a.room = b.room AND a.weekday = b.weekday

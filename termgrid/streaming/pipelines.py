@@ -36,7 +36,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str])
 
 def _read_batches(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(*columns)
+        return spark.read.schema(schema).parquet(path).select(*columns)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema).select(*columns)

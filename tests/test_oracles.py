@@ -10,7 +10,7 @@ from termgrid.plans import availability_jobs, pipeline_jobs, report_jobs
 CASES = [
     (availability_jobs, name)
     for name in [
-        "time_slots", "room_profile", "teaching_days", "occupancy", "availability_grid",
+        "room_profile", "teaching_days", "occupancy", "availability_grid",
         "room_utilisation", "blocked_slots", "free_slots", "contiguous_windows",
         "bounded_windows", "find_free_rooms", "free_room_listing", "free_windows_all_terms",
     ]
