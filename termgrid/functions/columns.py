@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Unicode white space as trimmed everywhere (text cells, names, parameters):
@@ -177,37 +177,28 @@ def parse_clock(text: str | None) -> int | None:
     return int(m.group(1)) * 60 + int(m.group(2))
 
 
-def parse_avoid(avoid: str | None) -> list[str]:
-    """Course codes of a comma-separated avoid list.
+def constant(spark: SparkSession, value: Column):
+    """The value of an expression that reads no table, so that scans can filter by it."""
+    return spark.range(1).select(value).first()[0]
 
-    The text is upper-cased and split on commas; each trimmed item's first
-    run of letters, optional spaces and digits becomes 'LETTERS DIGITSU'
-    ('csci3030' -> 'CSCI 3030U'). Items without such a run are ignored.
+
+def avoided_codes(avoid: Column) -> Column:
+    """Course codes of a comma-separated avoid list: 'csci3030, phy 1010' gives CSCI 3030U and PHY 1010U.
+
+    Each match takes an item's first letters and digits and runs on to the next
+    comma, so an item gives one code, or none if it has no such run.
     """
-    if not avoid:
-        return []
-    codes = []
-    for item in avoid.upper().split(","):
-        m = re.search(r"([A-Z]+)\s*(\d+)", item.strip(WHITESPACE))
-        if m:
-            codes.append(f"{m.group(1)} {m.group(2)}U")
-    return codes
-
-
-def avoid_codes_col(avoid: Column) -> Column:
-    """Column form of :func:`parse_avoid` for per-row avoid lists (requests)."""
-    items = F.split(F.upper(F.coalesce(avoid, F.lit(""))), ",")
-    rx = r"([A-Z]+)\s*(\d+)"
-    parsed = F.transform(
-        items,
-        lambda x: F.when(
-            uws_trim(x).rlike(rx),
-            F.concat(
-                F.regexp_extract(uws_trim(x), rx, 1),
-                F.lit(" "),
-                F.regexp_extract(uws_trim(x), rx, 2),
-                F.lit("U"),
-            ),
-        ),
-    )
-    return F.filter(parsed, lambda x: x.isNotNull())
+    found = F.regexp_extract_all(F.upper(F.coalesce(avoid, F.lit(""))), F.lit(r"([A-Z]+\s*[0-9]+)[^,]*"), F.lit(1))
+    return F.transform(found, lambda run: F.regexp_replace(run, r"\s*([0-9]+)", " $1U"))
+
+
+def search_words(query: Column) -> tuple[Column, Column]:
+    """Required and optional words of a keyword query, each in query order.
+
+    Words are runs of a-z, 0-9 and '+'. One that begins with '+' is required,
+    without that '+'.
+    """
+    text = F.lower(F.coalesce(query, F.lit("")))
+    required = F.regexp_extract_all(text, F.lit(r"(?<![0-9a-z+])\+([0-9a-z+]*)"), F.lit(1))
+    optional = F.regexp_extract_all(text, F.lit(r"(?<![0-9a-z+])([0-9a-z][0-9a-z+]*)"), F.lit(1))
+    return required, optional

@@ -22,10 +22,11 @@ from termgrid.functions.columns import (
     SLOT_MIN,
     SLOTS_PER_DAY,
     WEEKDAYS_TAUGHT,
+    avoided_codes,
+    constant,
     contains_like_ascii,
     hhmm,
     ilike_ascii,
-    parse_avoid,
     parse_clock,
     shl,
     shr,
@@ -34,12 +35,8 @@ from termgrid.functions.columns import (
     times_known,
     weekday_order,
 )
-from termgrid.session import bounded_values
 
 FULL_DAY = (1 << SLOTS_PER_DAY) - 1
-# Terms are calendar-bound (at most a dozen a year); expanding them with a
-# generator needs their list, which is refused beyond this many.
-MAX_TERMS = 5000
 
 
 def _mask_col(day: str) -> str:
@@ -98,13 +95,8 @@ def teaching_days(schedule: DataFrame) -> DataFrame:
 
 def teaching_day_list(schedule: DataFrame) -> list[str]:
     """Teaching days as a list, in M, T, W, R, F order (at most five values)."""
-    days = bounded_values(teaching_days(schedule), "weekday", len(WEEKDAYS_TAUGHT))
-    return [d for d in WEEKDAYS_TAUGHT if d in (days or [])]
-
-
-def term_list(schedule: DataFrame) -> list[str] | None:
-    """Distinct terms of the schedule, or None beyond MAX_TERMS."""
-    return bounded_values(schedule, "semester", MAX_TERMS)
+    days = {row["weekday"] for row in teaching_days(schedule).collect()}
+    return [d for d in WEEKDAYS_TAUGHT if d in days]
 
 
 # ---------------------------------------------------------------- occupancy
@@ -164,42 +156,16 @@ def _day_mask(day: Column, prefix: str = "m_") -> Column:
     return expr
 
 
-def _profiles_by_term(schedule: DataFrame, profiles: DataFrame, terms: list[str] | None):
-    """Room profiles repeated for each listed term (None: every term)."""
-    if terms is None:
-        terms = term_list(schedule)
-        if terms is None:
-            sem = schedule.select("semester").distinct()
-            return profiles.crossJoin(sem)
-    if not terms:
-        return profiles.select("*", F.lit(None).cast("string").alias("semester")).where("false")
-    return profiles.withColumn("semester", F.explode(F.array(*[F.lit(t) for t in terms])))
-
-
-def profile_masks(
-    schedule: DataFrame,
-    campus: str = "north",
-    terms: list[str] | None = None,
-) -> DataFrame:
+def profile_masks(schedule: DataFrame, campus: str = "north") -> DataFrame:
     """Room profiles (from all terms) with their occupancy masks per term.
 
-    One row per (semester, room, campus) for the listed terms that occur in
-    the schedule (every term when ``terms`` is None); rooms unused in a
-    term get all-zero masks.
+    One row per (semester, room, campus) for every term of the schedule; rooms
+    unused in a term get all-zero masks. Terms come a few a year, so one value
+    holds them all, and each profile is repeated for each.
     """
-    profiles = room_profile(schedule, campus)
-    if terms is not None:
-        present = bounded_values(
-            schedule.where(F.col("semester").isin(terms)), "semester", MAX_TERMS
-        )
-        terms = [t for t in terms if t in (present or [])]
-        occ = schedule.where(F.col("semester").isin(terms))
-    else:
-        occ = schedule
-    masks = room_masks(occ)
-    out = _profiles_by_term(schedule, profiles, terms).join(
-        masks, ["semester", "room"], "left"
-    )
+    terms = schedule.agg(F.collect_set("semester")).scalar()
+    rooms = room_profile(schedule, campus).withColumn("semester", F.explode(terms))
+    out = rooms.join(room_masks(schedule), ["semester", "room"], "left")
     return out.select(
         "semester",
         "room",
@@ -265,7 +231,7 @@ def room_utilisation(schedule: DataFrame, campus: str = "north") -> DataFrame:
 
 def blocked_slots(schedule: DataFrame, semester: str, avoid: str | None) -> DataFrame:
     """Weekday slots used in the term by any course on the avoid list."""
-    codes = parse_avoid(avoid)
+    codes = constant(schedule.sparkSession, avoided_codes(F.lit(avoid)))
     rows = schedule.where((F.col("semester") == semester) & F.col("code").isin(codes))
     return occupancy(rows).select("weekday", "i").distinct()
 
@@ -327,7 +293,7 @@ def _free_day_masks(
     if weekdays:
         wanted = set(weekdays.upper())
         days = [d for d in days if d in wanted]
-    codes = parse_avoid(avoid)
+    codes = constant(schedule.sparkSession, avoided_codes(F.lit(avoid)))
     profiles = _filter_profiles(
         room_profile(schedule, profile_campus), room, campus, min_flex, min_capacity
     )

@@ -191,6 +191,21 @@ def staffing_mix(
     )
 
 
+def growth_study_tables(
+    schedule: DataFrame, subject: str, cohort: Sequence[str], since: str = "2015"
+) -> dict[str, DataFrame]:
+    """The tables behind the growth study: enrolment by course, the trend of the
+    course with the most students (ties: first code), cohort enrolment and staffing."""
+    courses = course_enrolment(schedule, subject, since)
+    largest = courses.groupBy("code").agg(F.sum("actual").alias("students")).orderBy(F.desc("students"), "code").first()
+    return {
+        "course_enrolment": courses,
+        "course_trend": course_trend(schedule, largest["code"] if largest else "", subject, since),
+        "cohort_enrolment": cohort_enrolment(schedule, subject, cohort),
+        "staffing_mix": staffing_mix(schedule, subject, cohort, since),
+    }
+
+
 def _term_x() -> F.Column:
     """Term as a fractional year: year + (month - 1) / 12."""
     return F.substring("semester", 1, 4).cast("double") + (

@@ -11,12 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.columns import ilike_ascii
-from termgrid.session import broadcast_if_small
-
-# The term-to-year lookup is a hand-kept table; past this size it is
-# joined by shuffle instead of broadcast.
-LOOKUP_MAX_ROWS = 100_000
-
 
 def with_academic_year(df: DataFrame, academic_years: DataFrame) -> DataFrame:
     """Add ``year``, the academic-year label of each row's term (NULL if unlisted).
@@ -25,7 +19,7 @@ def with_academic_year(df: DataFrame, academic_years: DataFrame) -> DataFrame:
     drops rows.
     """
     lookup = academic_years.select("semester", F.col("s").alias("year"))
-    return df.join(broadcast_if_small(lookup, LOOKUP_MAX_ROWS), "semester", "left").select(
+    return df.join(lookup, "semester", "left").select(
         *df.columns, "year"
     )
 
@@ -51,7 +45,7 @@ def roster_load(
     rows = schedule.where(F.col("semester") >= since).select(
         "semester", "crn", "code", "schtype", "instructor", "actual"
     )
-    pairs = rows.join(broadcast_if_small(people), "instructor", "inner")
+    pairs = rows.join(people, "instructor", "inner")
     pairs = with_academic_year(pairs, academic_years)
     if per_section:
         pairs = pairs.groupBy(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.operators import availability as av
+from termgrid.session import stored
 from termgrid.sources.tables import read_schedule
 
 TERM = "201609"
@@ -233,5 +234,6 @@ def free_room_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def free_windows_all_terms(spark: SparkSession, root: str) -> DataFrame:
-    """Windows of one to eight slots for every term, for serving."""
-    return av.free_windows_all_terms(read_schedule(spark, root), range(1, 9))
+    """Windows of one to eight slots for every term, written by term for serving and read back."""
+    windows = av.free_windows_all_terms(read_schedule(spark, root), range(1, 9))
+    return stored(windows, "free-windows", "semester")

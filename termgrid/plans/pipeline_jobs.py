@@ -15,7 +15,8 @@ from termgrid.operators import availability as av
 from termgrid.operators import crawls as cr
 from termgrid.operators import extract as ex
 from termgrid.operators import search
-from termgrid.session import new_path
+from termgrid.schemas import SCHEDULE
+from termgrid.session import new_path, stored
 from termgrid.sources import export, snapshot
 from termgrid.sources.tables import (
     dedupe_pages,
@@ -136,8 +137,12 @@ def extract_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Unreadable pages and sections of every landed page."""
-    return ex.extraction_rejects(_pages(spark, root), carry_forward=False)
+    """Unreadable pages and sections of every landed page, published beside the schedule."""
+    target = new_path(spark, "snapshots")
+    sections = stored(ex.split_sections_raw(_pages(spark, root)), "sections")
+    tables = {"schedule": ex.schedule_from_sections(sections, CAMPUS_PREFIX), "rejects": ex.rejects_from_sections(sections)}
+    snapshot.write_snapshot(spark, tables, target, _now())
+    return snapshot.read_snapshot(spark, target, "rejects")
 
 
 # ---------------------------------------------------------------- snapshots
@@ -170,12 +175,8 @@ def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_derived_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Build and publish the six derived tables; one count row per table."""
-    schedule = read_schedule(spark, root)
-    counts = snapshot.write_snapshot(
-        spark, derived_tables(spark, schedule), new_path(spark, "derived"), _now()
-    )
-    return counts
+    """Publish the schedule with its six derived tables; one count row per derived table."""
+    return write_snapshot(spark, root).where("table_name != 'schedule'")
 
 
 def _published_schedule_root(spark, root):
@@ -213,21 +214,24 @@ def build_schedule_snapshot_at(
 ) -> DataFrame:
     """Extract one crawl's pages and publish schedule and rejects.
 
-    The pages are split once; the split is reused by the schedule and the
-    rejects. Returns the published schedule read back from the snapshot.
+    The version names the crawl and the pages it has landed: the same pages are
+    published once, and pages that land late make a new version. With no
+    completed crawl nothing is published and no row returned. Returns the
+    published schedule read back from the snapshot.
     """
     cid = pick_crawl(crawls, crawl_id)
-    chosen = dedupe_pages(pages.where(F.col("crawl_id") == F.lit(cid)))
-    sections = ex.split_sections_raw(chosen).persist()
-    try:
-        sched = ex.schedule_from_sections(sections, CAMPUS_PREFIX, carry_forward)
+    if cid is None:
+        return spark.createDataFrame([], SCHEDULE)
+    landed = pages.where(F.col("crawl_id") == F.lit(cid))
+    if version is None:
+        ids = landed.select("page_id").distinct()
+        count, mark = ids.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("page_id")), F.lit(0))).first()
+        version = f"crawl-{cid}-{count}-{mark & (1 << 64) - 1:016x}"
+    if snapshot.stamps(spark, snapshot_root).where(F.col("version") == version).isEmpty():
+        sections = stored(ex.split_sections_raw(dedupe_pages(landed)), "sections")
+        schedule = ex.schedule_from_sections(sections, CAMPUS_PREFIX, carry_forward)
         rejects = ex.rejects_from_sections(sections, carry_forward)
-        version = version or f"crawl-{cid}"
-        existing = snapshot.stamps(spark, snapshot_root).where(F.col("version") == version).limit(1).count()
-        if not existing:
-            publish_schedule(spark, sched, snapshot_root, version, {"rejects": rejects})
-    finally:
-        sections.unpersist()
+        publish_schedule(spark, schedule, snapshot_root, version, {"rejects": rejects})
     return snapshot.read_snapshot(spark, snapshot_root, "schedule", version)
 
 

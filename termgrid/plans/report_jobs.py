@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.operators import conflicts, enrolment, graph, quality, search, teaching_load
+from termgrid.session import new_path
 from termgrid.sources.tables import read_roster, read_schedule, read_table
 
 SUBJECT = "COMP"
@@ -200,23 +201,9 @@ SELECT semester, code, title,
 FROM schedule
 """
 
-_REQ, _OPT = search.query_words(SEARCH_QUERY)
-
-
-def _search_predicate() -> str:
-    def has(w):
-        return f"lower(t) LIKE '%{w}%'"
-
-    req = " AND ".join(has(w) for w in _REQ) or "TRUE"
-    if not _OPT:
-        return req
-    parts = [f"({req} AND {has(_OPT[0])})"] + [has(w) for w in _OPT[1:]]
-    return " OR ".join(parts)
-
-
 MATCH_COURSES_SQL = f"""
 SELECT DISTINCT code, semester FROM ({SEARCH_TEXT_SQL}) x
-WHERE semester = '{SEARCH_TERM}' AND coalesce({_search_predicate()}, FALSE)
+WHERE semester = '{SEARCH_TERM}' AND coalesce((t ILIKE '%calculus%' AND t ILIKE '%lab%') OR t ILIKE '%tutorial%', FALSE)
 ORDER BY code LIMIT 100
 """
 
@@ -315,8 +302,12 @@ def non_lecture_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrolment_growth_report(spark: SparkSession, root: str) -> DataFrame:
-    """The subject growth study, year by year."""
-    return enrolment.enrolment_growth_report(read_schedule(spark, root), SUBJECT, SINCE_YEAR)
+    """The subject growth study, year by year; the tables it rests on are written aside."""
+    schedule = read_schedule(spark, root)
+    folder = new_path(spark, "growth-study")
+    for name, table in enrolment.growth_study_tables(schedule, SUBJECT, COHORT_PATTERNS, SINCE_YEAR).items():
+        table.write.parquet(f"{folder}/{name}")
+    return enrolment.enrolment_growth_report(schedule, SUBJECT, SINCE_YEAR)
 
 
 def subject_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -388,8 +379,6 @@ def students_by_year(spark: SparkSession, root: str) -> DataFrame:
 def teaching_load_reports(spark: SparkSession, root: str) -> DataFrame:
     """The teaching-load study: validates the roster, writes the five
     reports beside the work folder and returns the per-year summary."""
-    from termgrid.session import new_path
-
     load = _load(spark, root, check=True)
     teaching_load.write_load_reports(load, new_path(spark, "teaching-load-reports"))
     return teaching_load.teaching_load_reports(load)
@@ -452,8 +441,6 @@ def teaching_schedule_report(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rule-breaking row counts; failing rows go to a quarantine table."""
-    from termgrid.session import new_path
-
     schedule = read_schedule(spark, root)
     quality.quarantine_rows(schedule).write.mode("errorifexists").parquet(
         new_path(spark, "schedule-quarantine")

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder and size-checked broadcasts.
+"""Session helpers: the shared work folder and tables stored in it.
 
 Jobs that cut lineage, keep stream checkpoints or write side outputs put
 them under the folder the cluster names in ``spark.checkpoint.dir``. A
@@ -13,10 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides joined with a broadcast hint must be proven below this many rows.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -53,35 +49,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` once under the work folder and read it back.
 
     Later steps start from the written table, so nothing before it is
-    computed again, also when an executor is lost.
+    computed again, also when an executor is lost. With ``partition_by`` there
+    is a folder for each value of those columns.
     """
     path = new_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` is small enough.
-
-    Beyond the bound the frame is returned unchanged and the join stays a
-    shuffle join, which AQE may still turn into a broadcast at run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_values(df: DataFrame, column: str, max_values: int) -> list | None:
-    """Distinct values of a column when there are at most ``max_values``.
-
-    Used to expand small dimensions (terms, teaching days) with a generator
-    instead of a join. Returns None beyond the bound so the caller can fall
-    back to a join.
-    """
-    rows = df.select(column).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        return None
-    return sorted(r[0] for r in rows if r[0] is not None)
+    if not partition_by:
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from termgrid.functions.columns import parse_avoid
+from termgrid.functions.columns import avoided_codes, constant, search_words
 from termgrid.operators import availability as av
 from termgrid.operators import enrolment, graph, search
 from termgrid.operators import requests as rq
@@ -123,9 +123,23 @@ def test_instructor_graph(small):
     assert comps == {(n, "Ada Stone", 3) for n in ("Ada Stone", "Bo Reed", "Cy Marsh")}
 
 
-def test_parse_avoid_trims_items():
-    assert parse_avoid("csci3030, phy 1010") == ["CSCI 3030U", "PHY 1010U"]
-    assert parse_avoid("") == [] and parse_avoid("zzz") == []
+@pytest.mark.parametrize("text, codes", [
+    ("csci3030, phy 1010", ["CSCI 3030U", "PHY 1010U"]),
+    (" Math 1010U and phy 2020 ,,zzz", ["MATH 1010U"]),
+    ("12 bio  7", ["BIO 7U"]),
+    ("zzz", []), ("", []), (None, []),
+])
+def test_avoided_codes(spark, text, codes):
+    assert constant(spark, avoided_codes(F.lit(text))) == codes
+
+
+@pytest.mark.parametrize("query, required, optional", [
+    ("+Ada  lab-2 c++ +", ["ada", ""], ["lab", "2", "c++"]),
+    ("Caf\u00e9 +x+y", ["x+y"], ["caf"]),
+    ("?!", [], []), (None, [], []),
+])
+def test_search_words(spark, query, required, optional):
+    assert list(constant(spark, F.struct(*search_words(F.lit(query))))) == [required, optional]
 
 
 def test_request_replay_matches_direct_answer(spark, small):
