@@ -151,7 +151,8 @@ def near_duplicate_vectors(
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found)], schema=count)
 
     leaves = stored(_split(vectors, similarity, trees, leaf), "leaves")
-    joined = stored(connected_components(_compared(vectors, leaves, links, "a long, b long").distinct()), "joined")
+    found = stored(_compared(vectors, leaves, links, "a long, b long").distinct(), "links")
+    joined = stored(connected_components(found), "joined")
     groups = joined.select(F.col("component").alias("node"), F.col("node").alias("vec_id"))
     linked = _compared(vectors, groups, counts, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
     firsts = joined.join(linked, joined["node"] == linked["vec_id"]).select(F.col("node").alias("first"), "component", "links")
