@@ -96,10 +96,7 @@ def weekday_order(c: Column, other: int = 6) -> Column:
 
 def hhmm(hour: Column, minute: Column) -> Column:
     """Zero-padded 'HH:MM', NULL when either part is NULL."""
-    return F.when(
-        hour.isNotNull() & minute.isNotNull(),
-        F.format_string("%02d:%02d", hour, minute),
-    )
+    return F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.lpad(minute.cast("string"), 2, "0"))
 
 
 def start_minute(prefix: str = "") -> Column:

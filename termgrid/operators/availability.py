@@ -60,6 +60,16 @@ def time_slots(spark: SparkSession) -> DataFrame:
     )
 
 
+def bookable(
+    campus: str = "north", exclude_room_prefixes: Sequence[str] = ("Virtual",), exclude_rooms: Sequence[str] = ("TBA",)
+) -> Column:
+    """Whether a schedule row uses a real room of the campus."""
+    keep = contains_like_ascii(F.col("campus"), campus) & ~F.col("room").isin(list(exclude_rooms))
+    for prefix in exclude_room_prefixes:
+        keep = keep & ~ilike_ascii(F.col("room"), prefix + "%")
+    return keep
+
+
 def room_profile(
     schedule: DataFrame,
     campus: str = "north",
@@ -73,13 +83,8 @@ def room_profile(
     section. Rooms whose campus does not contain ``campus`` (ASCII case
     ignored; NULL never does), virtual rooms and TBA are left out.
     """
-    keep = contains_like_ascii(F.col("campus"), campus) & ~F.col("room").isin(
-        list(exclude_rooms)
-    )
-    for prefix in exclude_room_prefixes:
-        keep = keep & ~ilike_ascii(F.col("room"), prefix + "%")
     return (
-        schedule.where(keep)
+        schedule.where(bookable(campus, exclude_room_prefixes, exclude_rooms))
         .groupBy("room", "campus")
         .agg(
             F.count_distinct(F.substring("code", 1, 4)).alias("flex"),
@@ -147,6 +152,14 @@ def room_masks(schedule: DataFrame, keys: Sequence[str] = ("semester", "room"))
     )
 
 
+def cell_masks(cells: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the same masks as :func:`room_masks` gives, from stored occupancy rows."""
+    bit = shl(F.lit(1).cast("long"), F.col("i"))
+    return cells.groupBy(*keys).agg(
+        *[F.bit_or(F.when(F.col("weekday") == d, bit).otherwise(F.lit(0).cast("long"))).alias(_mask_col(d)) for d in WEEKDAYS_TAUGHT]
+    )
+
+
 def _day_mask(day: Column, prefix: str = "m_") -> Column:
     expr = F.lit(0).cast("long")
     for d in reversed(WEEKDAYS_TAUGHT):
@@ -163,9 +176,14 @@ def profile_masks(schedule: DataFrame, campus: str = "north") -> DataFrame:
     unused in a term get all-zero masks. Terms come a few a year, so one value
     holds them all, and each profile is repeated for each.
     """
-    terms = schedule.agg(F.collect_set("semester")).scalar()
-    rooms = room_profile(schedule, campus).withColumn("semester", F.explode(terms))
-    out = rooms.join(room_masks(schedule), ["semester", "room"], "left")
+    return masks_by_term(room_profile(schedule, campus), room_masks(schedule), schedule)
+
+
+def masks_by_term(profiles: DataFrame, masks: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each room profile with its masks in every semester that ``terms`` has."""
+    semesters = terms.agg(F.collect_set("semester")).scalar()
+    rooms = profiles.withColumn("semester", F.explode(semesters))
+    out = rooms.join(masks, ["semester", "room"], "left")
     return out.select(
         "semester",
         "room",
@@ -539,3 +557,31 @@ def free_windows_all_terms(
     return with_clock(out).select(
         "n", "semester", "weekday", "room", "campus", "flex", "capacity", "i", "j", "start", "end"
     )
+
+
+def windows_by_physical_room(schedule: DataFrame, hours: float = 1, campus: str = "north") -> DataFrame:
+    """Free windows of every term with one row per room, whatever spellings its campus has.
+
+    A room's meetings count under any campus, so all its profiles are free at the
+    same times: profile_rows, the rows that find_free_rooms has for a window, is
+    the number of spellings.
+    """
+    n = slots_for_hours(hours)
+    rooms = schedule.where(bookable(campus)).groupBy("room").agg(
+        F.sort_array(F.collect_set("campus")).alias("campuses"),
+        F.count_distinct(F.substring("code", 1, 4)).alias("flex"),
+        F.max("capacity").alias("capacity"),
+    )
+    terms = schedule.agg(F.collect_set("semester")).scalar()
+    days = teaching_day_list(schedule)
+    windows = (
+        rooms.withColumn("semester", F.explode(terms))
+        .join(room_masks(schedule), ["semester", "room"], "left")
+        .withColumn("weekday", F.explode(F.array(*map(F.lit, days)).cast("array<string>")))
+        .withColumn("i", F.explode(_window_starts(_day_mask(F.col("weekday")), n)))
+        .withColumn("j", F.col("i") + (n - 1))
+    )
+    return with_clock(windows).select(
+        "semester", "room", "weekday", "i", "j", "start", "end", "campuses",
+        F.size("campuses").cast("long").alias("profile_rows"), "flex", "capacity",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.columns import end_minute, ilike_ascii, start_minute, times_known
+from termgrid.functions.columns import ascii_lower, end_minute, ilike_ascii, start_minute, times_known
 from termgrid.operators.availability import occupancy
 
 # Instructor meetings are bucketed by hour of day for the overlap join.
@@ -92,3 +92,45 @@ def instructor_conflicts(schedule: DataFrame) -> DataFrame:
         F.least("crn_x", "crn_y").alias("crn_a"),
         F.greatest("crn_x", "crn_y").alias("crn_b"),
     ).agg(F.count_distinct("weekday").alias("days"))
+
+
+def unavoidable_clashes(schedule: DataFrame, subject: str) -> DataFrame:
+    """Pairs of a subject's courses whose lecture sections all overlap each other in a term.
+
+    Sections of a course that meet at the same times are compared once, for all
+    of them. A course with a section that has no known times clashes with none.
+    Meetings meet in the hour in which the later one starts.
+    """
+    code = ascii_lower(F.col("code"))
+    timed = times_known() & (end_minute() > start_minute())
+    meeting = F.struct("weekday", start_minute().alias("s"), end_minute().alias("e"))
+    sections = (
+        schedule.where((F.col("schtype") == "Lecture") & code.startswith(subject.lower()) & code.endswith("u"))
+        .groupBy("semester", "code", "crn")
+        .agg(F.sort_array(F.collect_set(F.when(timed, meeting))).alias("meetings"))
+    )
+    patterns = sections.groupBy("semester", "code", "meetings").agg(
+        F.min("crn").alias("pattern"), F.count(F.lit(1)).alias("sections")
+    )
+    courses = (
+        patterns.groupBy("semester", "code")
+        .agg(F.sum("sections").alias("sections"), F.count(F.lit(1)).alias("patterns"), F.min(F.size("meetings")).alias("least"))
+        .where("least > 0").drop("least")
+    )
+    rows = patterns.join(courses.select("semester", "code"), ["semester", "code"]).select(
+        "semester", "code", "pattern", F.inline("meetings")
+    )
+    hour = F.sequence(F.floor(F.col("s") / BUCKET_MIN), F.floor((F.col("e") - 1) / BUCKET_MIN))
+    earlier = rows.select("semester", "weekday", F.struct("code", "pattern").alias("x"), F.col("s").alias("s_x"),
+                          F.col("e").alias("e_x"), F.explode(hour).alias("hour"))
+    later = rows.select("semester", "weekday", F.struct("code", "pattern").alias("y"), "s", F.floor(F.col("s") / BUCKET_MIN).alias("hour"))
+    overlaps = (
+        earlier.join(later, ["semester", "weekday", "hour"])
+        .where("x.code != y.code AND s_x <= s AND s < e_x")
+        .select("semester", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        .groupBy("semester", F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).agg(F.count(F.lit(1)).alias("overlapping"))
+    )
+    for side in ("a", "b"):
+        own = courses.select("semester", *(F.col(c).alias(f"{c}_{side}") for c in ("code", "sections", "patterns")))
+        overlaps = overlaps.join(own, ["semester", f"code_{side}"])
+    return overlaps.where("overlapping = patterns_a * patterns_b").select("semester", "code_a", "code_b", "sections_a", "sections_b")

@@ -7,10 +7,13 @@ matching person, as the study defines them.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.columns import ilike_ascii
+from termgrid.functions.columns import WHITESPACE, ilike_ascii
 
 def with_academic_year(df: DataFrame, academic_years: DataFrame) -> DataFrame:
     """Add ``year``, the academic-year label of each row's term (NULL if unlisted).
@@ -113,3 +116,28 @@ def write_load_reports(load: DataFrame, root: str) -> dict[str, str]:
         return paths
     finally:
         load.unpersist()
+
+
+def _plain_names(names: pd.Series) -> pd.Series:
+    """Names without accents, capitals and extra white space."""
+    bare = names.map(lambda name: "".join(c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c) != "Mn"))
+    return bare.str.lower().str.replace(f"[{WHITESPACE}]+", " ", regex=True).str.strip(" ")
+
+
+def roster_name_gaps(roster: DataFrame, schedule: DataFrame, since: str = "201409") -> DataFrame:
+    """Instructors whose name differs from a rostered one only in accents, capitals or white space.
+
+    The load study joins on the exact name and so misses their rows, counted here.
+    Only distinct names are compared.
+    """
+    plain = F.pandas_udf(_plain_names, "string")
+    people = roster.select("lastname", "firstname").distinct().withColumn("name", F.concat_ws(" ", "firstname", "lastname"))
+    missed = (
+        schedule.where(F.col("semester") >= since).groupBy("instructor")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("actual").alias("students"))
+        .join(people, F.col("instructor") == F.col("name"), "left_anti")
+    )
+    return (
+        people.withColumn("plain", plain("name")).join(missed.withColumn("plain", plain("instructor")), "plain")
+        .select("lastname", "firstname", "instructor", "rows", "students")
+    )

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from termgrid.operators import availability as av
 from termgrid.operators import crawls as cr
 from termgrid.operators import extract as ex
+from termgrid.operators import listings
 from termgrid.operators import search
-from termgrid.schemas import SCHEDULE
+from termgrid.schemas import SCHEDULE, SCHEDULE_COLUMNS
 from termgrid.session import new_path, stored
 from termgrid.sources import export, snapshot
 from termgrid.sources.tables import (
@@ -54,7 +55,7 @@ GROUP BY c.crawl_id, c.pages, c.finished_at
 """
 
 
-def _now() -> str:
+def time_stamp() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
 
 
@@ -141,7 +142,7 @@ def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
     target = new_path(spark, "snapshots")
     sections = stored(ex.split_sections_raw(_pages(spark, root)), "sections")
     tables = {"schedule": ex.schedule_from_sections(sections, CAMPUS_PREFIX), "rejects": ex.rejects_from_sections(sections)}
-    snapshot.write_snapshot(spark, tables, target, _now())
+    snapshot.write_snapshot(spark, tables, target, time_stamp())
     return snapshot.read_snapshot(spark, target, "rejects")
 
 
@@ -171,7 +172,7 @@ def publish_schedule(
 
 def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Publish the schedule and its derived tables as a new snapshot."""
-    return publish_schedule(spark, read_schedule(spark, root), new_path(spark, "snapshots"), _now())
+    return publish_schedule(spark, read_schedule(spark, root), new_path(spark, "snapshots"), time_stamp())
 
 
 def build_derived_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +182,7 @@ def build_derived_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def _published_schedule_root(spark, root):
     snap = new_path(spark, "snapshots")
-    snapshot.write_snapshot(spark, {"schedule": read_schedule(spark, root)}, snap, _now())
+    snapshot.write_snapshot(spark, {"schedule": read_schedule(spark, root)}, snap, time_stamp())
     return snap
 
 
@@ -250,3 +251,21 @@ def export_schedule(spark: SparkSession, root: str) -> DataFrame:
     schedule = read_schedule(spark, root)
     export.write_export(spark, schedule, new_path(spark, "export"))
     return export.export_lines(spark, schedule)
+
+
+def assemble_current_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """The schedule from the newest page of each term and subject, published with the pages' rejects."""
+    pages = dedupe_pages(listings.current_pages(read_table(spark, root, "listing_pages")))
+    sections = stored(ex.split_sections_raw(pages), "sections")
+    rows = stored(ex.schedule_from_sections(sections, CAMPUS_PREFIX, lineage=True).drop("crawl_id"), "current-schedule")
+    tables = {"schedule": rows.select(*SCHEDULE_COLUMNS), "rejects": ex.rejects_from_sections(sections)}
+    snapshot.write_snapshot(spark, tables, new_path(spark, "snapshots"), time_stamp())
+    return rows
+
+
+def section_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each section between successive listings of its term and subject."""
+    pages = read_table(spark, root, "listing_pages")
+    sections = ex.split_sections_raw(dedupe_pages(pages))
+    rows = stored(ex.schedule_from_sections(sections, CAMPUS_PREFIX, lineage=True), "page-rows")
+    return listings.section_changes(pages, rows)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrid.operators import conflicts, enrolment, graph, quality, search, teaching_load
+from termgrid.operators import availability, conflicts, enrolment, graph, prerequisites, quality, search, teaching_load
 from termgrid.session import new_path
 from termgrid.sources.tables import read_roster, read_schedule, read_table
 
@@ -456,3 +456,60 @@ def sections_from_meetings(spark: SparkSession, root: str) -> DataFrame:
 def approx_subject_instructors(spark: SparkSession, root: str) -> DataFrame:
     """Sketch estimate of distinct instructors per term and subject."""
     return quality.approx_subject_instructors(read_schedule(spark, root))
+
+
+# ------------------------------------------------- prerequisites, clashes, names
+
+COURSES_REQUIRING_SQL = f"""
+WITH RECURSIVE parts AS (SELECT DISTINCT code, string_split(prereq, '"') AS p FROM schedule WHERE prereq IS NOT NULL),
+needs AS (SELECT DISTINCT code AS course, p[k] AS needed FROM (SELECT code, p, unnest(range(2, len(p), 2)) AS k FROM parts)),
+found AS (
+  SELECT course, 1 AS distance FROM needs WHERE needed = '{TREND_CODE}'
+  UNION
+  SELECT n.course, f.distance + 1 FROM found f JOIN needs n ON n.needed = f.course
+  WHERE f.distance < (SELECT count(DISTINCT course) FROM needs))
+SELECT course, CAST(min(distance) AS INTEGER) AS distance FROM found WHERE course != '{TREND_CODE}' GROUP BY course
+"""
+
+UNAVOIDABLE_COURSE_CLASHES_SQL = f"""
+WITH m AS (SELECT DISTINCT semester, code, crn, weekday, starthour * 60 + startmin AS s, endhour * 60 + endmin AS e
+           FROM schedule WHERE code ILIKE '{SUBJECT}%U' AND schtype = 'Lecture'),
+sec AS (SELECT DISTINCT semester, code, crn FROM m),
+hit AS (SELECT DISTINCT a.semester, a.code AS code_a, b.code AS code_b, a.crn AS crn_a, b.crn AS crn_b
+        FROM m a JOIN m b ON a.semester = b.semester AND a.code < b.code AND a.weekday = b.weekday
+         AND a.s < b.e AND b.s < a.e AND a.s < a.e AND b.s < b.e)
+SELECT a.semester, a.code AS code_a, b.code AS code_b,
+       count(DISTINCT a.crn) AS sections_a, count(DISTINCT b.crn) AS sections_b
+FROM sec a JOIN sec b ON a.semester = b.semester AND a.code < b.code
+LEFT JOIN hit h ON h.semester = a.semester AND h.code_a = a.code AND h.code_b = b.code AND h.crn_a = a.crn AND h.crn_b = b.crn
+GROUP BY a.semester, a.code, b.code HAVING count(h.crn_a) = count(*)
+"""
+
+ROSTER_NAME_GAPS_SQL = f"""
+WITH people AS (SELECT DISTINCT lastname, firstname, firstname || ' ' || lastname AS name FROM roster),
+missed AS (SELECT instructor, count(*) AS rows, CAST(sum(actual) AS BIGINT) AS students FROM schedule
+           WHERE semester >= '{LOAD_SINCE}' AND instructor NOT IN (SELECT name FROM people) GROUP BY instructor)
+SELECT lastname, firstname, instructor, rows, students FROM people JOIN missed
+  ON trim(regexp_replace(lower(strip_accents(name)), '[\\s\\p{{Z}}]+', ' ', 'g'))
+   = trim(regexp_replace(lower(strip_accents(instructor)), '[\\s\\p{{Z}}]+', ' ', 'g'))
+"""
+
+
+def courses_requiring(spark: SparkSession, root: str) -> DataFrame:
+    """Every course that needs the largest first-year course, directly or through others."""
+    return prerequisites.courses_requiring(read_schedule(spark, root), TREND_CODE)
+
+
+def unavoidable_course_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Courses of a subject that no student can take in the same term."""
+    return conflicts.unavoidable_clashes(read_schedule(spark, root), SUBJECT)
+
+
+def roster_name_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Rostered staff whose classes the load study misses because their name is written differently."""
+    return teaching_load.roster_name_gaps(read_roster(spark, root), read_schedule(spark, root), LOAD_SINCE)
+
+
+def room_availability_by_campus_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """Free one-hour windows of each physical room in every term."""
+    return availability.windows_by_physical_room(read_schedule(spark, root))

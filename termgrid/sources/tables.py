@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from termgrid import schemas
 from termgrid.functions.columns import subject_of
+from termgrid.session import stored
 
 
 class DuplicateRosterKey(ValueError):
@@ -29,8 +30,15 @@ def read_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id: landings of one page are identical copies."""
-    return pages.dropDuplicates(["page_id"])
+    """One row per page_id: landings of one page are identical copies.
+
+    Repeated ids are found without reading the HTML, and only their pages are
+    shuffled. The ids are written first, so Spark knows their size when it
+    chooses how to join them.
+    """
+    repeated = stored(pages.groupBy("page_id").count().where("count > 1").select("page_id"), "repeated-pages")
+    once = pages.join(repeated, "page_id", "left_anti")
+    return once.unionByName(pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:

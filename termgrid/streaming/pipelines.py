@@ -17,7 +17,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from termgrid import schemas
 from termgrid.operators import extract as ex
-from termgrid.operators import requests as rq
+from termgrid.operators import free_room_requests as fr
+from termgrid.operators import search_requests as sr
+from termgrid.operators.search import search_text
 from termgrid.sources import snapshot
 
 PAGE_COLUMNS = ["page_id", "crawl_id"] + schemas.SCHEDULE_COLUMNS
@@ -207,21 +209,16 @@ def request_stream(
         .dropDuplicates(["request_id"])
     )
 
+    # The schedule side is built here, once for all batches.
+    if kind == "free":
+        answer, tables = fr.answer_free_room_requests, fr.room_tables(schedule)
+    else:
+        answer, tables = sr.answer_search_requests, sr.search_tables(schedule, search_text(schedule))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if kind == "free":
-                answers = rq.answer_free_room_requests(batch, schedule).persist()
-                details = rq.free_request_windows(batch, schedule, answers)
-            else:
-                courses = rq.search_courses(batch, schedule)
-                answers = rq.answer_search_requests(batch, schedule, courses=courses).persist()
-                details = rq.search_request_meetings(batch, schedule, courses=courses)
-            _write_batch(answers, f"{out_root}/answers", batch_id, [])
-            _write_batch(details, f"{out_root}/details", batch_id, [])
-            answers.unpersist()
-        finally:
-            batch.unpersist()
+        answers, details = answer(batch, tables)
+        _write_batch(answers, f"{out_root}/answers", batch_id, [])
+        _write_batch(details, f"{out_root}/details", batch_id, [])
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

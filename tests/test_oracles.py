@@ -24,7 +24,7 @@ CASES = [
         "instructor_graph", "connected_instructors", "instructor_graph_report",
         "instructor_components", "room_conflicts", "instructor_conflicts", "search_text",
         "match_courses", "search_schedule", "teaching_schedule_report", "schedule_checks",
-        "sections_from_meetings",
+        "sections_from_meetings", "courses_requiring", "unavoidable_course_clashes", "roster_name_gaps",
     ]
 ] + [
     (pipeline_jobs, "crawl_completeness"),

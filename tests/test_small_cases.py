@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from termgrid.functions.columns import avoided_codes, constant, search_words
 from termgrid.operators import availability as av
 from termgrid.operators import enrolment, graph, search
-from termgrid.operators import requests as rq
+from termgrid.operators import free_room_requests as fr
+from termgrid.operators import search_requests as sr
 from termgrid.schemas import SCHEDULE
 
 # (semester, code, crn, title, schtype, days, start, end, room, campus, capacity, actual, instructors)
@@ -161,10 +162,10 @@ def test_request_replay_matches_direct_answer(spark, small):
         F.lit("2016-09-01 10:00:01").cast("timestamp").alias("logged_at"), "route", "query_string",
         F.lit("10.0.0.1").alias("client"),
     )
-    free = {r.request_id: (r.status, r.windows) for r in rq.answer_free_room_requests(reqs, small, salt=3).collect()}
+    free = {r.request_id: (r.status, r.windows) for r in fr.answer_free_room_requests(reqs, fr.room_tables(small))[0].collect()}
     assert free == {1: ("ok", 15), 2: ("ok", 14), 3: ("missing_semester", None),
                     4: ("invalid_number", None), 5: ("ok", 0)}
-    found = {r.request_id: (r.status, r.courses, r.meetings) for r in rq.answer_search_requests(reqs, small, salt=3).collect()}
+    found = {r.request_id: (r.status, r.courses, r.meetings) for r in sr.answer_search_requests(reqs, sr.search_tables(small, search.search_text(small)))[0].collect()}
     assert found == {6: ("ok", 2, 6), 7: ("missing_keywords", None, None)}
 
 
@@ -175,7 +176,7 @@ def test_run_starts_equals_brute_force(spark):
     masks = [random.getrandbits(24) for _ in range(200)] + [0, (1 << 24) - 1]
     rows = [(m, n) for m in masks for n in (1, 2, 3, 5, 8, 13, 24, 25)]
     df = spark.createDataFrame(rows, "m long, n int").withColumn(
-        "c", F.bit_count(rq.run_starts(F.col("m"), F.col("n")))
+        "c", F.bit_count(fr.run_starts(F.col("m"), F.col("n")))
     )
     for r in df.collect():
         expect = sum(1 for i in range(0, 25 - r.n) if all((r.m >> (i + k)) & 1 for k in range(r.n)))
