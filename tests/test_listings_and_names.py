@@ -101,12 +101,20 @@ def test_latency_report(spark):
 
 
 def test_replay_equals_single_searches(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    rows = read_schedule(spark, root)
-    requests = read_table(spark, root, "web_requests").where("query_string LIKE '%avoid=%' AND query_string LIKE '%semester=2016%'")
+    rows = read_schedule(spark, f"{data_dir}/sf0.001")
+    # made-up requests
+    asked = {
+        "semester=201609&duration=3&avoid=math1010&flex=0&cap=40": dict(hours=3, avoid="math1010", min_capacity=40),
+        "semester=201609&duration=2.5&weekday=mf&flex=2&cap=0&campus=MAIN": dict(hours=2.5, weekdays="mf", min_flex=2, campus="MAIN"),
+    }
+    requests = spark.createDataFrame([(i, AT, AT, "/q/free", q, "10.0.0.1") for i, q in enumerate(asked)], WEB_REQUESTS)
     answers, windows = fr.answer_free_room_requests(requests, fr.room_tables(rows))
-    written = {r.request_id: r["count"] for r in windows.groupBy("request_id").count().collect()}
-    assert written == {r.request_id: r.windows for r in answers.where("status = 'ok' AND windows > 0").collect()}
+    counts = {r.request_id: r.windows for r in answers.collect()}
+    for i, search in enumerate(asked.values()):
+        single = availability.find_free_rooms(rows, "201609", **search)
+        assert counts[i] == single.count() > 0
+        if counts[i] <= fr.MAX_WINDOWS:
+            assert rows_of(windows.where(F.col("request_id") == i).drop("request_id")) == rows_of(single)
 
 
 def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path):
