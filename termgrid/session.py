@@ -62,3 +62,11 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
         return df.sparkSession.read.schema(df.schema).parquet(path)
     df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are few in bytes but costly to work on out over all shuffle partitions.
+
+    Left to itself, Spark would merge them into a single task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
