@@ -107,11 +107,12 @@ def _starts(runs: DataFrame) -> DataFrame:
 def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id and the starts of its windows that also start in a document with a smaller doc_id.
 
-    Equal texts are not compared word by word: all windows of a later copy repeat,
-    which is told by ``whole``.
+    Texts with the same words are not compared word by word, whatever white space
+    separates the words: all windows of a later copy repeat, which is told by ``whole``.
     """
     shorter, *longer = levels(window)
-    copies = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.md5("text").alias("copy"))
+    words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
+    copies = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.md5(words).alias("copy"))
     firsts = copies.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = stored(copies.join(firsts, "copy").where("doc_id > first").select("doc_id").distinct(), "copies")
 

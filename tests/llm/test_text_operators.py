@@ -52,6 +52,13 @@ def test_passages_match_brute_force(spark):
         assert (got[i].n_words, got[i].n_removed, got[i].text) == (len(words), len(gone), kept)
 
 
+def test_copies_with_other_white_space_are_removed(spark):
+    text = prose(random.Random(2), 60)
+    texts = [text, text + "\n", text.replace(" ", "\r\n"), "\t" + text.replace(" ", "  "), text.replace(" ", "\x0b\x0c")]
+    rows = repeated_passages.remove_repeated(table(spark, texts)).collect()
+    assert {r.doc_id: r.n_removed for r in rows} == {0: 0, 1: 60, 2: 60, 3: 60, 4: 60}
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = texts_with_copies()
     got = {r.doc_id: r for r in jaccard_join.near_duplicates(table(spark, texts)).collect()}
