@@ -130,15 +130,22 @@ _WORD = "|".join(_DIGITS)
 _SPELLED = re.compile(rf"\b(?:plus )?(?:{_WORD}|[0-9])(?:[ .-](?:{_WORD}|[0-9])){{3,}}\b", re.IGNORECASE)
 _DIGIT_WORD = re.compile(f"plus |{_WORD}", re.IGNORECASE)
 _BRACKETED = re.compile(r"(?<!\s)\s*+[\[({<]\s*+(at|@|dot|\.)\s*+[\])}>]\s*+", re.IGNORECASE)
+# After a spoken "at" the domain must end in a name, or "at 5.30" and "at U.S. ports" would be addresses.
 _SPOKEN = re.compile(
-    r"(?<=[a-z0-9])(?:\s++dot\s++[a-z0-9_-]++)*+(?:\s++at\s++|@)[a-z0-9-]++(?:(?:\s++dot\s++|\.)[a-z0-9-]++)++",
+    r"(?<=[a-z0-9])(?:\s++dot\s++[a-z0-9_-]++)*+"
+    r"(?:\s++at\s++(?:[a-z0-9-]++(?:\s++dot\s++|\.))+[a-z][a-z0-9-]++|@[a-z0-9-]++(?:(?:\s++dot\s++|\.)[a-z0-9-]++)++)",
     re.IGNORECASE,
 )
+# A spoken "dot" between two groups of digits, written or spelled.
+_POINT = re.compile(
+    rf"(?=\s)(?:(?<=[0-9])|{'|'.join(rf'(?<=\b{w})' for w in _DIGITS)})\s++dot\s++(?=[0-9]|(?:{_WORD})\b)", re.IGNORECASE
+)
 _PHRASE = re.compile(r"\s+(at|dot)\s+", re.IGNORECASE)
 _SIGN = {"at": "@", "@": "@", "dot": ".", ".": "."}
 # Quick tests in lower-case text for whether the slower patterns above can match at all.
 _MAY_SPELL = re.compile(rf"(?:{_WORD})[ .-](?:{_WORD}|[0-9])")
 _MAY_BRACKET = re.compile(r"[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]")
+_MAY_SPEAK = re.compile(r"\s(?:dot\s|at\s++[a-z0-9-]++\.)")
 
 
 def rewrite(text: str) -> Rewritten | None:
@@ -152,10 +159,12 @@ def rewrite(text: str) -> Rewritten | None:
     if _MAY_BRACKET.search(lower):
         out = out or Rewritten.of(text)
         out = out.replace([(*m.span(), _SIGN[m[1].lower()]) for m in _BRACKETED.finditer(out.text)])
-    if "dot" in lower or out:
+    if out or _MAY_SPEAK.search(lower):
         out = out or Rewritten.of(text)
+        out = out.replace([(*m.span(), ".") for m in _POINT.finditer(out.text)])
         out = out.replace([(*p.span(), _SIGN[p[1].lower()]) for m in _SPOKEN.finditer(out.text)
                            for p in _PHRASE.finditer(out.text, *m.span())])
+        lower = out.text.lower()
     if _MAY_SPELL.search(lower):
         out = out or Rewritten.of(text)
         out = out.replace([(*w.span(), _DIGITS.get(w[0].lower(), "+")) for m in _SPELLED.finditer(out.text)

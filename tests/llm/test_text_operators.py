@@ -120,6 +120,10 @@ def test_packing_keeps_every_token_in_place(spark):
     ("john at mail dot org", ["email:0:20:True"]),
     ("jоhn@mаil.com", ["email:0:13:True"]),
     ("+1 (555) 010-9999", ["phone:0:17:False"]),
+    ("jane at example.com", ["email:0:19:True"]),
+    ("host 10 dot 0 dot 0 dot 1 is up", ["ip:5:25:True"]),
+    ("one dot two dot three dot 4", ["ip:0:27:True"]),
+    ("we met at 5.30pm, at 10.0 or at U.S. ports", []),
 ])
 def test_personal_data(text, found):
     assert [":".join(map(str, s)) for s in personal_data.find_spans(text)] == found
