@@ -16,6 +16,7 @@ from termgrid.llm.jaccard_join import near_duplicates
 from termgrid.llm.jobs import vocabulary
 from termgrid.llm.packing import pack_documents
 from termgrid.llm.personal_data import redacted
+from termgrid.llm.repeated_ids import one_row_per_id
 from termgrid.llm.repeated_passages import remove_repeated
 from termgrid.session import stored
 
@@ -30,7 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    """Keep one row of each doc_id, and of each group of near duplicates the document with the smallest."""
+    docs = one_row_per_id(docs, "doc_id", "text")
     later = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema
 from termgrid.llm.groups import in_parts, spanning_links, whole_groups
+from termgrid.llm.repeated_ids import one_row_per_id
 from termgrid.operators.components import connected_components
 from termgrid.session import stored
 
@@ -112,13 +113,15 @@ def near_duplicate_vectors(
     ``n_links`` counts the vectors linked directly, ``component_id`` is the
     smallest vec_id that links lead to, and ``kept`` marks that vector. A null or
     zero vector, and one with a null or non-finite component, has no links. Equal
-    vectors are compared once and counted as often as they occur. A vec_id must
-    not repeat.
+    vectors are compared once and counted as often as they occur. Rows that share
+    a vec_id are one vector, with the greatest of their embeddings that can have
+    links: each of them gets the same result, and they are not counted as links.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = embeddings.where(
         F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     ).select("vec_id", "label", "embedding")
+    usable = one_row_per_id(usable, "vec_id", "embedding")
     same = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     vectors = stored(
         same.select(F.col("first").alias("vec_id"), "label", "embedding", "copies", F.size("embedding").alias("width")),

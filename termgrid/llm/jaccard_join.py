@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema, slices
 from termgrid.llm.groups import in_parts, spanning_links, whole_groups
+from termgrid.llm.repeated_ids import one_row_per_id
 from termgrid.llm.words import SHINGLE, mix, random_words, shingles
 from termgrid.operators.components import connected_components
 from termgrid.session import stored
@@ -164,9 +165,13 @@ def near_duplicates(
     least ``similarity``. ``n_links`` counts the other documents linked directly,
     ``class_id`` is the smallest doc_id that links lead to, and ``copy_of`` the
     smallest doc_id with the same shingles. A text shorter than a shingle is one
-    shingle. A null text, or one without words, is linked to none. A doc_id must
-    not repeat; rows without one are left out.
+    shingle. A null text, or one without words, is linked to none. Rows that share
+    a doc_id are one document, with the greatest of their texts: each of them gets
+    the same result, and they are not counted as links. Rows without a doc_id are
+    left out.
     """
+    rows = documents.select("doc_id").where("doc_id IS NOT NULL")
+    documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     signed = stored(_signatures(documents, size), "signatures")
     same = signed.groupBy("one", "two").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
     known = stored(signed.select("doc_id", "one", "two").join(same, ["one", "two"]).drop("one", "two"), "copies")
@@ -181,8 +186,7 @@ def near_duplicates(
     found = roots.join(links, roots["node"] == links["doc_id"]).select(
         F.col("node").alias("copy_of"), "component", "links"
     )
-    rows = documents.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left")
-    return rows.join(found, "copy_of", "left").select(
+    return rows.join(known, "doc_id", "left").join(found, "copy_of", "left").select(
         "doc_id",
         F.coalesce("component", "copy_of", "doc_id").alias("class_id"),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

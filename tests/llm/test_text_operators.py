@@ -76,6 +76,14 @@ def test_near_duplicates_match_brute_force(spark):
         assert near or got[i].class_id == i
 
 
+def test_repeated_ids_are_one_document(spark):
+    text, other = prose(random.Random(3), 60), prose(random.Random(4), 60)
+    rows = [(1, text), (1, text), (1, text), (1, None), (2, text), (3, other), (3, other), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in jaccard_join.near_duplicates(docs).collect())
+    assert got == [(1, 1, 1, 1)] * 4 + [(2, 1, 1, 1)] + [(3, 3, 0, 3)] * 2
+
+
 def test_tokens_match_the_library_at_every_prefix(spark):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     texts = [*ODD[:-1], None, "don't we're  'l 're\n x"]

@@ -28,6 +28,21 @@ def test_vectors_match_brute_force(spark):
     assert not near_duplicate_vectors(df.limit(0)).count()
 
 
+def test_repeated_ids_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 0)] * 3 + [(2, [1.0, 0.0], 0), (3, [0.0, 1.0], 0), (3, [0.0, 1.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted(tuple(r) for r in near_duplicate_vectors(df).collect())
+    assert got == [(1, 1, 1, True)] * 3 + [(2, 1, 1, False)] + [(3, 0, 3, True)] * 2
+
+
+def test_pipeline_keeps_one_row_of_a_repeated_id(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("text IS NOT NULL")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, data_dir)
+    again = corpus_pipeline.drop_near_duplicates(spark, docs.unionAll(docs).unionAll(docs.limit(5)), data_dir)
+    assert again.columns == docs.columns
+    assert sorted(again.collect(), key=str) == sorted(once.collect(), key=str)
+
+
 def test_pipeline_decisions_take_effect(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
