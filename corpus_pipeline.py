@@ -22,11 +22,12 @@ from termgrid.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter in it. Fill in missing languages."""
+    """Drop documents with no text or no letter in it. Fill in missing languages if any document names its own."""
     whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
-    found = language_id.identify(docs, language_id.train(docs), (whole,)).where(F.col("lang_pred") != language_id.UNKNOWN)
+    known = F.col("lang_pred") != language_id.UNKNOWN
+    found = language_id.identify(docs, language_id.train(docs), (whole,)).where(known | F.col("document.text").rlike(r"\p{L}"))
     columns = [F.col(f"document.`{c}`") for c in docs.columns if c != "lang"]
-    lang = F.coalesce("document.lang", "lang_pred").alias("lang")
+    lang = F.coalesce("document.lang", F.when(known, F.col("lang_pred"))).alias("lang")
     return found.select(*columns, lang).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

@@ -43,6 +43,13 @@ def test_pipeline_keeps_one_row_of_a_repeated_id(spark, data_dir):
     assert sorted(again.collect(), key=str) == sorted(once.collect(), key=str)
 
 
+def test_documents_stay_when_none_names_its_language(spark):
+    rows = [(1, "a river of light", None), (2, "12 !", None), (3, None, None), (4, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]
+
+
 def test_pipeline_decisions_take_effect(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
