@@ -87,12 +87,12 @@ class LanguageFilter:
 def train(labelled: DataFrame, documents_per_language: int = 500, least_documents: int = 2) -> LanguageFilter:
     """Fit the filter to rows with text and lang (rows without either are left out).
 
-    About ``documents_per_language`` documents of each language are taken, chosen
+    About ``documents_per_language`` different texts of each language are taken, chosen
     by a hash of their text and each text once, so the model and what reaches the
     driver stay the same size for any input. N-grams found in fewer than ``least_documents`` of them are noise.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()}
     languages = sorted(counts)
     cells = np.zeros((max(1, -(-len(languages) // WIDTH)), CELLS), np.uint64)
     if not languages:

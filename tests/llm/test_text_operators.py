@@ -173,6 +173,13 @@ def test_language_of_held_out_texts(spark, data_dir):
     assert model.identify(None) == model.identify("12 !") == ("und", 0.0)
 
 
+def test_copies_do_not_starve_a_language(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 30) for _ in range(60)]
+    model = language_id.train(table(spark, texts + texts[:1] * 20000), documents_per_language=40)
+    assert model.identify(texts[1])[1] > 0.5
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).limit(0)
     words, ranks = vocabulary("byte_bpe_50k.json"), vocabulary("byte_bpe_50k.tiktoken")
