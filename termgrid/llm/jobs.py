@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.llm import byte_bpe, fingerprints, hilbert_shards, language_id, packing, personal_data, token_counts
+from termgrid.llm.benchmark_overlap import benchmark_overlap
 from termgrid.llm.embedding_duplicates import near_duplicate_vectors
+from termgrid.llm.fill_in_middle import fill_in_middle, restored
 from termgrid.llm.jaccard_join import near_duplicates
 from termgrid.llm.repeated_passages import remove_repeated
 
@@ -117,3 +119,21 @@ def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group embeddings of a label whose cosine is at least 0.98."""
     return near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def benchmark_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mark documents that share ten words in a row with a benchmark item."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return benchmark_overlap(_documents(spark, sf_dir), benchmark).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def infilling_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rearrange every text for infilling, put it back, and give checksums of both."""
+    original = restored(F.col("output"), F.col("form"))
+    return fill_in_middle(_documents(spark, sf_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"),
+    )
