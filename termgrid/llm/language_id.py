@@ -126,16 +126,18 @@ def train(labelled: DataFrame, documents_per_language: int = 500, least_document
     return LanguageFilter(languages, cells)
 
 
-def identify(documents: DataFrame, model: LanguageFilter, extra: tuple[Column, ...] = ()) -> DataFrame:
-    """doc_id, any ``extra`` columns, lang_pred and score for every text.
+def identify(
+    documents: DataFrame, model: LanguageFilter, extra: tuple[Column, ...] = (), keep_text: bool = False
+) -> DataFrame:
+    """doc_id, any ``extra`` columns, lang_pred and score for every text, which follows with ``keep_text``.
 
     The language is ``und`` with score 0 for a null text and one without a letter.
     The model that is broadcast has a fixed size per 64 languages.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.cells))
-    given = documents.select("doc_id", *extra, F.col("text").alias("_text"))
+    given = documents.select("doc_id", *extra, "text")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in given.schema[:-1]),
-                        "lang_pred string, score double"])
+                        "lang_pred string, score double", *["text string"] * keep_text])
     out = arrow_schema(schema)
 
     def run(batches):
@@ -143,6 +145,7 @@ def identify(documents: DataFrame, model: LanguageFilter, extra: tuple[Column, .
         for part in slices(batches):
             found = [fitted.identify(t) for t in part.columns[-1].to_pylist()]
             names, scores = zip(*found)
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(names), pa.array(scores)], schema=out)
+            columns = [*part.columns[:-1], pa.array(names), pa.array(scores), *part.columns[-1:] * keep_text]
+            yield pa.RecordBatch.from_arrays(columns, schema=out)
 
     return given.mapInArrow(run, schema)

@@ -158,5 +158,8 @@ def _places(sequences: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
-    """Tokenise, cut and pack whole documents; see :func:`token_pieces` and :func:`pack`."""
-    return pack(token_pieces(documents, vocabulary, capacity), capacity)
+    """Tokenise, cut and pack whole documents; see :func:`token_pieces` and :func:`pack`.
+
+    The pieces are written first, so that no task needs two Python workers at once.
+    """
+    return pack(stored(token_pieces(documents, vocabulary, capacity), "pieces"), capacity)

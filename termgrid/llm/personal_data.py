@@ -136,10 +136,19 @@ _SPOKEN = re.compile(
     r"(?:\s++at\s++(?:[a-z0-9-]++(?:\s++dot\s++|\.))+[a-z][a-z0-9-]++|@[a-z0-9-]++(?:(?:\s++dot\s++|\.)[a-z0-9-]++)++)",
     re.IGNORECASE,
 )
+# "at" before a written domain names a place ("visit us at example.com") unless an address is announced, or is all there is.
+_ANNOUNCED = re.compile(
+    r"\b(?:e-?mail|mail|contact|write|reach|address|message)(?:\s++(?:address|me|to|is))*+[\s:=]++"
+    r"(?!(?:us|me|him|her|them|it|you|we|is|are)$)[a-z0-9._%+-]++$",
+    re.IGNORECASE,
+)
+_SPOKEN_DOT = re.compile(r"\sdot\s", re.IGNORECASE)
 # A spoken "dot" between two groups of digits, written or spelled.
 _POINT = re.compile(
     rf"(?=\s)(?:(?<=[0-9])|{'|'.join(rf'(?<=\b{w})' for w in _DIGITS)})\s++dot\s++(?=[0-9]|(?:{_WORD})\b)", re.IGNORECASE
 )
+# Characters in which an address is announced.
+_BEFORE = 100
 _PHRASE = re.compile(r"\s+(at|dot)\s+", re.IGNORECASE)
 _SIGN = {"at": "@", "@": "@", "dot": ".", ".": "."}
 # Quick tests in lower-case text for whether the slower patterns above can match at all.
@@ -148,6 +157,14 @@ _MAY_BRACKET = re.compile(r"[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]")
 _MAY_SPEAK = re.compile(r"\s(?:dot\s|at\s++[a-z0-9-]++\.)")
 
 
+def _is_address(text: str, match: re.Match) -> bool:
+    """Whether a match of _SPOKEN means an address."""
+    if "@" in match[0] or _SPOKEN_DOT.search(match[0]):
+        return True
+    before, after = text[max(0, match.start() - _BEFORE) : match.start()], text[match.end() :]
+    return bool(_ANNOUNCED.search(before)) or (match.start() < _BEFORE and not (after.strip() or re.search(r"\S\s", before)))
+
+
 def rewrite(text: str) -> Rewritten | None:
     """The text without its disguises; None when it has none."""
     out = Rewritten.of(text) if not text.isascii() else None
@@ -162,7 +179,7 @@ def rewrite(text: str) -> Rewritten | None:
     if out or _MAY_SPEAK.search(lower):
         out = out or Rewritten.of(text)
         out = out.replace([(*m.span(), ".") for m in _POINT.finditer(out.text)])
-        out = out.replace([(*p.span(), _SIGN[p[1].lower()]) for m in _SPOKEN.finditer(out.text)
+        out = out.replace([(*p.span(), _SIGN[p[1].lower()]) for m in _SPOKEN.finditer(out.text) if _is_address(out.text, m)
                            for p in _PHRASE.finditer(out.text, *m.span())])
         lower = out.text.lower()
     if _MAY_SPELL.search(lower):

@@ -22,18 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema, slices
-from termgrid.llm.tokens import around_special, encode_piece, load, pretokens, read_vocabulary
+from termgrid.llm.tokens import Remembered, around_special, encode_piece, load, pretokens, read_vocabulary
 
 # White space before more text: its last character belongs to the next pre-token there, but not at a prefix's end.
 _GAP = regex.compile(r"\s{2,}(?=\S)")
 _CONTRACTION = ("'re", "'ve", "'ll")
 
 
-class PrefixCounts(dict):
+class PrefixCounts(Remembered):
     """For each pre-token met: the token count of each of its character prefixes."""
 
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 500_000):
-        self.encoding, self.most = encoding, most
+    # Pairs of tokens held; each takes about 150 bytes.
+    PAIRS = 200_000
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__()
+        self.encoding = encoding
         self.tokens = ahocorasick.Automaton()
         for word, token in encoding._mergeable_ranks.items():
             self.tokens.add_word(word.decode("latin-1"), (token, len(word)))
@@ -42,7 +46,7 @@ class PrefixCounts(dict):
 
     def _beside(self, left: int, right: int) -> bool:
         """Whether the merge rules leave these two tokens side by side."""
-        if len(self.pairs) >= 4 * self.most:
+        if len(self.pairs) >= self.PAIRS:
             self.pairs.clear()
         both = self.encoding.decode_bytes([left, right])
         self.pairs[left << 32 | right] = found = encode_piece(self.encoding, both) == [left, right]
@@ -70,17 +74,14 @@ class PrefixCounts(dict):
             done = end + 1
         return counts
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
+    def found(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
         counts = self.table(data)
         if len(data) > len(piece):  # prefixes end between characters
             counts = [counts[0], *(c for c, b in zip(counts[1:], [*data[1:], 0]) if b & 0xC0 != 0x80)]
         if piece in _CONTRACTION:  # cut after its first letter it is no contraction, but two pre-tokens
             counts[2] = 2
-        self[piece] = found = struct.pack(f"<{len(piece)}i", *counts[1:])
-        return found
+        return struct.pack(f"<{len(piece)}i", *counts[1:])
 
     def _plain(self, text: str) -> np.ndarray:
         pieces = pretokens(text)

@@ -68,21 +68,43 @@ def load(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
-class TokenBytes(dict):
-    """Ids of each pre-token met, as little-endian 32-bit numbers.
+class Remembered(dict):
+    """Values of common short pre-tokens, each found once.
 
-    Common words are encoded once; all are forgotten when ``most`` are held.
+    At most ``most`` bytes are held; then all are forgotten. Long pre-tokens are rare and never held.
     """
 
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000):
-        self.encoding, self.most, self.special = encoding, most, encoding._special_tokens
+    LONGEST = 64
+    # Bytes that Python needs for an entry besides its own characters and value.
+    ENTRY = 200
+
+    def __init__(self, most: int = 16 << 20):
+        self.most, self.held = most, 0
+
+    def found(self, piece: str) -> bytes:
+        raise NotImplementedError
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
+        value = self.found(piece)
+        if len(piece) <= self.LONGEST:
+            self.held += self.ENTRY + len(piece) + len(value)
+            if self.held > self.most:
+                self.clear()
+                self.held = self.ENTRY + len(piece) + len(value)
+            self[piece] = value
+        return value
+
+
+class TokenBytes(Remembered):
+    """Ids of each pre-token met, as little-endian 32-bit numbers."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__()
+        self.encoding, self.special = encoding, encoding._special_tokens
+
+    def found(self, piece: str) -> bytes:
         ids = encode_piece(self.encoding, piece.encode("utf-8", "replace"))
-        self[piece] = found = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The whole text's ids; special strings in it are their own tokens."""

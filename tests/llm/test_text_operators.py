@@ -129,6 +129,11 @@ def test_packing_keeps_every_token_in_place(spark):
     ("jоhn@mаil.com", ["email:0:13:True"]),
     ("+1 (555) 010-9999", ["phone:0:17:False"]),
     ("jane at example.com", ["email:0:19:True"]),
+    ("My e-mail: jane at example.com, thanks", ["email:11:30:True"]),
+    ("Please write to jane.doe at mail.example.com soon", ["email:16:44:True"]),
+    ("Visit us at example.com for details.", []),
+    ("Contact us at example.com today", []),
+    ("He works at amazon.com and lives in Rome.", []),
     ("host 10 dot 0 dot 0 dot 1 is up", ["ip:5:25:True"]),
     ("one dot two dot three dot 4", ["ip:0:27:True"]),
     ("we met at 5.30pm, at 10.0 or at U.S. ports", []),
@@ -138,6 +143,8 @@ def test_personal_data(text, found):
 
 
 def test_redaction():
+    for clean in ("Visit us at example.com for details.", "He works at amazon.com and lives in Rome."):
+        assert personal_data.redact(clean) == clean
     assert personal_data.redact("to a@b.org now") == "to <EMAIL> now"
     assert personal_data.redact(None) is None
 

@@ -50,6 +50,14 @@ def test_documents_stay_when_none_names_its_language(spark):
     assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]
 
 
+def test_language_is_left_open_where_none_knows_the_text(spark, data_dir):
+    texts = ["Это простой русский текст о реке и свете", "the river and the other that there in the end"]
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(texts)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionAll(more), "").where("doc_id < 0").collect()
+    assert {r.doc_id: r.lang for r in kept} == {-1: None, -2: "en"}
+
+
 def test_pipeline_decisions_take_effect(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
