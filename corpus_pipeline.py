@@ -20,15 +20,18 @@ from termgrid.llm.repeated_ids import one_row_per_id
 from termgrid.llm.repeated_passages import remove_repeated
 from termgrid.session import stored
 
+# Share of a text's n-grams that a language must know to be taken for the text's own.
+LEAST_SCORE = 0.5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with no text or no letter in it. Fill in missing languages if any document names its own."""
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
-    known = F.col("lang_pred") != language_id.UNKNOWN
-    found = language_id.identify(docs, language_id.train(docs), (whole,)).where(known | F.col("document.text").rlike(r"\p{L}"))
-    columns = [F.col(f"document.`{c}`") for c in docs.columns if c != "lang"]
-    lang = F.coalesce("document.lang", F.when(known, F.col("lang_pred"))).alias("lang")
-    return found.select(*columns, lang).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Drop documents with no text or no letter in it. Fill in a missing language where one clearly fits."""
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document")
+    found = language_id.identify(docs, language_id.train(docs), (rest,), keep_text=True)
+    found = found.where((F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}"))
+    sure = F.when(F.col("score") >= LEAST_SCORE, F.col("lang_pred"))
+    own = {"text": F.col("text"), "lang": F.coalesce("document.lang", sure)}
+    return found.select(*(own.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
