@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A listing table: a <table> tag whose class list holds datadisplaytable.
+# A listing table, as extraction knows it: a <table> tag outside comments with datadisplaytable among its classes.
+COMMENT_RX = r"(?s)<!--.*?(?:-->|$)"
+_CLASSES = r"(?-i:(?:[^{0}]*\s)?datadisplaytable(?:\s[^{0}]*)?)"
 LISTING_TABLE_RX = (
-    r"(?i)<table\b[^>]*\bclass\s*=\s*(?:\"(?-i:[^\"]*\bdatadisplaytable\b[^\"]*)\""
-    r"|'(?-i:[^']*\bdatadisplaytable\b[^']*)'|(?-i:datadisplaytable)(?=[\s>/]))"
+    rf"(?i)<table\s(?:[^>]*\s)?class\s*=\s*(?:\"{_CLASSES.format('"')}\""
+    rf"|'{_CLASSES.format("'")}'|(?-i:datadisplaytable)(?=[\s>/]))"
 )
 
 
@@ -23,7 +25,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         "page_id",
         "crawl_id",
         "fetched_at",
-        F.coalesce(F.col("html").rlike(LISTING_TABLE_RX), F.lit(False)).alias("has_listing"),
+        F.coalesce(F.regexp_replace("html", COMMENT_RX, "").rlike(LISTING_TABLE_RX), F.lit(False)).alias("has_listing"),
     ).dropDuplicates(["page_id"])
 
 

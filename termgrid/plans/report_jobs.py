@@ -507,7 +507,7 @@ def unavoidable_course_clashes(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_name_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Rostered staff whose classes the load study misses because their name is written differently."""
-    return teaching_load.roster_name_gaps(read_roster(spark, root), read_schedule(spark, root), LOAD_SINCE)
+    return teaching_load.roster_name_gaps(read_table(spark, root, "roster"), read_schedule(spark, root), LOAD_SINCE)
 
 
 def room_availability_by_campus_spelling(spark: SparkSession, root: str) -> DataFrame:

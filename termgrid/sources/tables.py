@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,13 +33,23 @@ def read_schedule(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_pages(pages: DataFrame) -> DataFrame:
     """One row per page_id: landings of one page are identical copies.
 
-    Repeated ids are found without reading the HTML, and only their pages are
-    shuffled. The ids are written first, so Spark knows their size when it
-    chooses how to join them.
+    Surplus copies are named by file and row, which takes a scan of the ids alone.
+    The pages themselves are then read once and those few rows left out. Pages that
+    don't come straight from files are written first.
     """
-    repeated = stored(pages.groupBy("page_id").count().where("count > 1").select("page_id"), "repeated-pages")
-    once = pages.join(repeated, "page_id", "left_anti")
-    return once.unionByName(pages.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"]))
+    place = ["_file", "_row"]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+    try:
+        rows = placed(pages)
+    except AnalysisException:
+        rows = placed(stored(pages, "pages"))
+    ids = rows.select("page_id", F.struct(*place).alias("place"))
+    repeated = ids.groupBy("page_id").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
+    surplus = stored(ids.join(repeated, "page_id").where("place != first").select("place.*"), "surplus-pages")
+    return rows.join(surplus, place, "left_anti").drop(*place)
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -95,9 +106,9 @@ def select_scope(
     ``semesters`` is a list of YYYYMM terms or 'all' (the 30 September and
     January terms 2007..2021). ``subjects`` are upper-cased and compared
     with the text of code before its first space; None means no
-    restriction. Empty lists select nothing. Both filters are plain
-    ``IN`` predicates, so they reach the Parquet scan and prune partitions
-    of a snapshot partitioned by semester.
+    restriction. Empty lists select nothing. The term filter reaches the
+    Parquet scan and prunes the terms of a snapshot; the subject is computed
+    from the code of the rows read.
     """
     terms = ALL_TERMS if semesters == "all" else list(semesters)
     out = schedule.where(F.col("semester").isin(terms))

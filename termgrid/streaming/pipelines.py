@@ -125,29 +125,26 @@ def _parse_version(version: str) -> tuple[int, int]:
     return int(cid), int(pages)
 
 
-def refresh_once(
-    spark: SparkSession, pages_path: str, crawls_path: str, snapshot_root: str
-) -> None:
-    """Publish the newest completed crawl if it is not published as is.
-
-    A crawl is complete once finished_at is set; newer means later
-    finished_at, ties to the larger crawl_id. Pages of the published crawl
-    that land later give it a new version with more pages.
+def publish_newest(spark: SparkSession, changed: DataFrame, pages_path: str, crawls_path: str, snapshot_root: str) -> None:
+    """Publish the newest completed crawl of ``changed`` unless the published one is as new.
+
+    ``changed`` has crawl_id, finished_at and the number of pages landed so far. Newer
+    means later finished_at, then larger crawl_id, then more pages; versions sort so.
     """
-    from termgrid.plans.pipeline_jobs import build_schedule_snapshot_at
     from termgrid.operators.crawls import latest_complete_crawl
+    from termgrid.plans.pipeline_jobs import build_schedule_snapshot_at
 
-    crawls = spark.read.schema(schemas.CRAWLS).parquet(crawls_path)
-    pages = spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path)
-    latest = latest_complete_crawl(crawls).collect()
-    if not latest:
+    newest = latest_complete_crawl(changed).first()
+    if newest is None:
         return
-    cid, finished = latest[0]["crawl_id"], latest[0]["finished_at"]
-    landed = pages.where(F.col("crawl_id") == cid).select("page_id").distinct().count()
-    version = _version(finished, cid, landed)
-    if snapshot.stamps(spark, snapshot_root).where(F.col("version") == version).limit(1).count():
-        return
-    build_schedule_snapshot_at(spark, pages, crawls, snapshot_root, crawl_id=cid, version=version)
+    version = _version(newest["finished_at"], newest["crawl_id"], newest["pages"])
+    latest = snapshot.stamps(spark, snapshot_root).agg(F.max("version")).first()[0]
+    if latest is None or version > latest:
+        pages, crawls = (
+            spark.read.schema(schema).parquet(path)
+            for schema, path in ((schemas.LISTING_PAGES, pages_path), (schemas.CRAWLS, crawls_path))
+        )
+        build_schedule_snapshot_at(spark, pages, crawls, snapshot_root, crawl_id=newest["crawl_id"], version=version)
 
 
 def refresh_snapshots(
@@ -158,17 +155,20 @@ def refresh_snapshots(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the refresh stream: every batch of landed crawls or pages
-    re-checks which completed crawl should be published."""
-    crawl_events = read_stream(spark, crawls_path, schemas.CRAWLS).select("crawl_id")
-    page_events = read_stream(spark, pages_path, schemas.LISTING_PAGES).select("crawl_id")
-    events = crawl_events.unionByName(page_events)
+    """Start the refresh stream: as crawls finish and pages land, publish the newest completed crawl.
+
+    The pages of each crawl are counted in the stream's state, so a batch reads only
+    what has landed since the last one; the crawl that is published is read whole.
+    """
+    finished = read_stream(spark, crawls_path, schemas.CRAWLS).select("crawl_id", "finished_at", F.lit(0).alias("page"))
+    landed = read_stream(spark, pages_path, schemas.LISTING_PAGES).select("crawl_id", "page_id").dropDuplicates()
+    events = finished.unionByName(landed.select("crawl_id", F.lit(1).alias("page")), allowMissingColumns=True)
+    crawls = events.groupBy("crawl_id").agg(F.max("finished_at").alias("finished_at"), F.sum("page").alias("pages"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count():
-            refresh_once(spark, pages_path, crawls_path, snapshot_root)
+        publish_newest(spark, batch, pages_path, crawls_path, snapshot_root)
 
-    writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = crawls.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -186,6 +186,16 @@ def published(spark: SparkSession, snapshot_root: str) -> DataFrame:
 # ------------------------------------------------------------ request streams
 
 
+def pinned(spark: SparkSession, schedule: DataFrame, root: str) -> DataFrame:
+    """The schedule as it was when a stream first started with this folder."""
+    version = "first-start"
+    try:
+        return snapshot.read_snapshot(spark, root, "schedule", version)
+    except snapshot.SnapshotError:
+        snapshot.write_snapshot(spark, {"schedule": schedule}, root, version)
+        return snapshot.read_snapshot(spark, root, "schedule", version)
+
+
 def request_stream(
     spark: SparkSession,
     requests_path: str,
@@ -200,7 +210,9 @@ def request_stream(
     ``kind`` is 'free' or 'search'. A request_id logged twice is answered
     once, however late the copy arrives (the seen ids live in the
     checkpoint's state store). Answers go to ``out_root/answers``; ok
-    free-room windows or search meetings to ``out_root/details``.
+    free-room windows or search meetings to ``out_root/details``. The schedule is
+    kept under ``out_root/schedule`` at the first start, and a restarted stream goes
+    on answering from that one.
     """
     route = {"free": "/q/free", "search": "/q/search"}[kind]
     stream = (
@@ -210,6 +222,7 @@ def request_stream(
     )
 
     # The schedule side is built here, once for all batches.
+    schedule = pinned(spark, schedule, f"{out_root}/schedule")
     if kind == "free":
         answer, tables = fr.answer_free_room_requests, fr.room_tables(schedule)
     else:

@@ -8,8 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import rows_of
+from termgrid.functions.html_sections import split_page
+from termgrid.operators import crawls
 from termgrid.operators import extract as ex
 from termgrid.sources import export, snapshot
+from termgrid.sources.tables import read_pages, read_table
 
 # A made-up listing page in the shape the registration site serves.
 PAGE = """<table class="datadisplaytable">
@@ -118,3 +122,46 @@ def test_export_quotes_and_nulls(spark):
     lines = [r.line for r in export.export_lines(spark, df, schema).collect()]
     assert lines[0] == "title;credits"
     assert set(lines[1:]) == {'"x;""y""";1.5', "None;None"}
+
+
+def test_unchanged_terms_are_written_once(spark, tmp_path):
+    rows = [("201609", "a", 1), ("201609", "a", 1), ("201701", "b", None), ("", "c", 3), (None, "d", 4)]
+    schema = "semester string, code string, actual int"
+    first = spark.createDataFrame(rows, schema)
+    second = spark.createDataFrame([*rows[1:], ("201709", "e", 5)], schema)
+    root = str(tmp_path)
+    for version, df in (("v1", first), ("v2", second), ("v3", second)):
+        snapshot.write_snapshot(spark, {"schedule": df}, root, version)
+    for version, df in (("v1", first), ("v2", second), ("v3", second)):
+        back = snapshot.read_snapshot(spark, root, "schedule", version)
+        assert back.schema == df.schema and rows_of(back) == rows_of(df)
+    releases = {p.name for p in (tmp_path / "data" / "schedule").iterdir() if p.is_dir()}
+    assert len(releases) == 2  # nothing had changed for the third
+    changed = next(r for r in releases if r.startswith("release=v2"))
+    terms = {p.name for p in (tmp_path / "data" / "schedule" / changed).iterdir() if p.is_dir()}
+    assert terms == {"semester=_201609", "semester=_201709"}
+    plan = back.where("semester = '201609'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "201609" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
+def test_a_page_is_listed_by_the_same_rule_as_it_is_extracted(spark):
+    pages = [
+        '<table class="datadisplaytable x"><tr><th>a</th></tr></table>',
+        "<table id=1 class='x datadisplaytable'>", "<TABLE CLASS=datadisplaytable>", '<table class="my-datadisplaytable">',
+        '<!-- <table class="datadisplaytable"> --><p>', '<table data-class="datadisplaytable">', "", None,
+    ]
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").selectExpr(
+        "page_id", "1L AS crawl_id", "timestamp'2020-01-01' AS fetched_at", "html"
+    )
+    got = {r.page_id: r.has_listing for r in crawls.page_facts(df).collect()}
+    assert got == {i: split_page(html) is not None for i, html in enumerate(pages)}
+
+
+def test_repeated_pages_are_left_out_in_one_scan(spark, data_dir, tmp_path):
+    pages = read_table(spark, f"{data_dir}/sf0.001", "listing_pages")
+    repeated = pages.unionAll(pages.limit(3))
+    repeated.write.parquet(f"{tmp_path}/listing_pages.parquet")
+    once = read_pages(spark, str(tmp_path))
+    assert rows_of(once) == rows_of(pages.distinct())
+    scans = once._jdf.queryExecution().executedPlan().toString().split("FileScan parquet ")[1:]
+    assert sum("html#" in scan.split("]")[0] for scan in scans) == 1

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
 from termgrid.operators import availability, conflicts, enrolment, listings, prerequisites, teaching_load
 from termgrid.operators import free_room_requests as fr
+from termgrid.operators import search_requests as sr
+from termgrid.operators.extract import extract_schedule
 from termgrid.operators.requests import latency_report
+from termgrid.operators.search import search_text
 from termgrid.schemas import LISTING_PAGES, ROSTER, SCHEDULE, SCHEDULE_COLUMNS, WEB_REQUESTS
+from termgrid.sources import snapshot
 from termgrid.sources.tables import dedupe_pages, read_schedule, read_table
 from termgrid.streaming import pipelines
 
@@ -117,16 +122,77 @@ def test_replay_equals_single_searches(spark, data_dir):
             assert rows_of(windows.where(F.col("request_id") == i).drop("request_id")) == rows_of(single)
 
 
-def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("kind", ["free", "search"])
+def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path, kind):
     root = f"{data_dir}/sf0.001"
     rows, requests = read_schedule(spark, root), read_table(spark, root, "web_requests")
     early = requests.where("request_id % 2 = 0")
     landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
-    for part in (early, requests.where("request_id % 2 = 1").unionByName(early.where("request_id % 4 = 0"))):
+    parts = (early, requests.where("request_id % 2 = 1").unionByName(early.where("request_id % 4 = 0")))
+    # After the stop the live schedule is another one; answers still come from that of the first start.
+    for part, live in zip(parts, (rows, rows.limit(10))):
         part.coalesce(1).write.mode("append").parquet(landed)
-        pipelines._run(pipelines.request_stream(spark, landed, rows, out, str(tmp_path / "state"), "free"))
-    whole, _ = fr.answer_free_room_requests(requests, fr.room_tables(rows))
-    assert rows_of(pipelines.answered(spark, out, "free")) == rows_of(whole)
+        pipelines._run(pipelines.request_stream(spark, landed, live, out, str(tmp_path / "state"), kind))
+    if kind == "free":
+        whole, _ = fr.answer_free_room_requests(requests, fr.room_tables(rows))
+    else:
+        whole, _ = sr.answer_search_requests(requests, sr.search_tables(rows, search_text(rows)))
+    assert rows_of(pipelines.answered(spark, out, kind)) == rows_of(whole)
+
+
+def test_page_stream_goes_on_after_a_stop(spark, data_dir, tmp_path):
+    pages = read_table(spark, f"{data_dir}/sf0.001", "listing_pages")
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for part in (pages.where("page_id % 2 = 0"), pages.where("page_id % 2 = 1 OR page_id % 4 = 0")):
+        part.coalesce(1).write.mode("append").parquet(landed)
+        pipelines._run(pipelines.extract_pages_stream(spark, landed, out, str(tmp_path / "state")))
+    whole = extract_schedule(pages.dropDuplicates(["page_id"]))
+    assert rows_of(pipelines.extracted_rows(spark, out).drop("page_id", "crawl_id")) == rows_of(whole)
+
+
+def test_refresh_follows_crawls_and_late_pages(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    pages, crawls = read_table(spark, root, "listing_pages"), read_table(spark, root, "crawls")
+    counts = pages.groupBy("crawl_id").agg(F.count_distinct("page_id").alias("n"))
+    known = crawls.where("finished_at IS NOT NULL").join(counts, "crawl_id").orderBy("finished_at").select("crawl_id", "n").collect()
+    old, new = known[0], known[-1]
+    paths = [str(tmp_path / name) for name in ("pages", "crawls", "snapshots", "state")]
+
+    def land(some_pages, some_crawls):
+        some_pages.coalesce(1).write.mode("append").parquet(paths[0])
+        some_crawls.coalesce(1).write.mode("append").parquet(paths[1])
+        pipelines._run(pipelines.refresh_snapshots(spark, *paths))
+        return [tuple(r) for r in pipelines.published(spark, paths[2]).collect()]
+
+    of = lambda df, crawl: df.where(F.col("crawl_id") == crawl.crawl_id)
+    late = of(pages, new).agg(F.max("page_id")).first()[0]
+    none = crawls.limit(0)
+    assert land(of(pages, new).where(F.col("page_id") != late), none) == []
+    assert land(of(pages, old), of(crawls, old)) == [tuple(old)]
+    assert land(pages.limit(0), of(crawls, new)) == [(new.crawl_id, new.n - 1)]
+    assert land(of(pages, new).where(F.col("page_id") == late), none) == [(new.crawl_id, new.n)]
+    assert land(of(pages, old).limit(1), none) == [(new.crawl_id, new.n)]
+    whole = extract_schedule(of(pages, new).dropDuplicates(["page_id"]))
+    assert rows_of(snapshot.read_snapshot(spark, paths[2])) == rows_of(whole)
+
+
+def test_requests_are_counted_on_the_day_they_show(spark):
+    late_evening = dt.datetime(2020, 5, 1, 23, 30, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(1, late_evening, late_evening, "/q/info", "", "10.0.0.1")], WEB_REQUESTS)
+    answers = spark.createDataFrame([], "request_id long, status string, windows long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert latency_report(rows, answers).first().day == late_evening.date()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_repeated_roster_row_counts_once(spark):
+    roster = spark.createDataFrame([("Stone", "Zoé")] * 2, "lastname string, firstname string")  # a made-up person
+    rows = schedule(spark, {"semester": "201609", "instructor": "Zoe  stone", "actual": 7})
+    assert [tuple(r) for r in teaching_load.roster_name_gaps(roster, rows).collect()] == [("Stone", "Zoé", "Zoe  stone", 1, 7)]
 
 
 def test_forecast_follows_the_season(spark):
