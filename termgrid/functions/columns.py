@@ -199,3 +199,18 @@ def search_words(query: Column) -> tuple[Column, Column]:
     required = F.regexp_extract_all(text, F.lit(r"(?<![0-9a-z+])\+([0-9a-z+]*)"), F.lit(1))
     optional = F.regexp_extract_all(text, F.lit(r"(?<![0-9a-z+])([0-9a-z][0-9a-z+]*)"), F.lit(1))
     return required, optional
+
+
+# Letters by which texts and the words looked for in them are brought together.
+PIECE = 3
+
+
+def short_pieces(text: Column) -> Column:
+    """Every distinct run of at most PIECE characters in a text, the empty one included.
+
+    A text that contains a word has the word's first PIECE characters among these, so
+    words meet the texts that may hold them by an equal piece.
+    """
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    lengths = F.array(*map(F.lit, range(PIECE + 1)))
+    return F.array_distinct(F.flatten(F.transform(places, lambda i: F.transform(lengths, lambda n: F.substring(text, i, n)))))

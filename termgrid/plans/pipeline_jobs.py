@@ -230,7 +230,7 @@ def build_schedule_snapshot_at(
         version = f"crawl-{cid}-{count}-{mark & (1 << 64) - 1:016x}"
     if snapshot.stamps(spark, snapshot_root).where(F.col("version") == version).isEmpty():
         sections = stored(ex.split_sections_raw(dedupe_pages(landed)), "sections")
-        schedule = ex.schedule_from_sections(sections, CAMPUS_PREFIX, carry_forward)
+        schedule = stored(ex.schedule_from_sections(sections, CAMPUS_PREFIX, carry_forward), "schedule")
         rejects = ex.rejects_from_sections(sections, carry_forward)
         publish_schedule(spark, schedule, snapshot_root, version, {"rejects": rejects})
     return snapshot.read_snapshot(spark, snapshot_root, "schedule", version)
@@ -255,7 +255,7 @@ def export_schedule(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_current_schedule(spark: SparkSession, root: str) -> DataFrame:
     """The schedule from the newest page of each term and subject, published with the pages' rejects."""
-    pages = dedupe_pages(listings.current_pages(read_table(spark, root, "listing_pages")))
+    pages = listings.current_pages(read_pages(spark, root))
     sections = stored(ex.split_sections_raw(pages), "sections")
     rows = stored(ex.schedule_from_sections(sections, CAMPUS_PREFIX, lineage=True).drop("crawl_id"), "current-schedule")
     tables = {"schedule": rows.select(*SCHEDULE_COLUMNS), "rejects": ex.rejects_from_sections(sections)}

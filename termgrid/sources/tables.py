@@ -35,7 +35,9 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
 
     Surplus copies are named by file and row, which takes a scan of the ids alone.
     The pages themselves are then read once and those few rows left out. Pages that
-    don't come straight from files are written first.
+    don't come straight from files are written first. A few files are read by few
+    tasks, so pages of less than a partition per core are dealt out: parsing them is
+    dear. More pages stay where they are.
     """
     place = ["_file", "_row"]
 
@@ -45,11 +47,14 @@ def dedupe_pages(pages: DataFrame) -> DataFrame:
     try:
         rows = placed(pages)
     except AnalysisException:
-        rows = placed(stored(pages, "pages"))
+        pages = stored(pages, "pages")
+        rows = placed(pages)
     ids = rows.select("page_id", F.struct(*place).alias("place"))
     repeated = ids.groupBy("page_id").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first != last")
     surplus = stored(ids.join(repeated, "page_id").where("place != first").select("place.*"), "surplus-pages")
-    return rows.join(surplus, place, "left_anti").drop(*place)
+    once = rows.join(surplus, place, "left_anti").drop(*place)
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return once.repartition(4 * cores) if pages.rdd.getNumPartitions() < cores else once
 
 
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -79,17 +84,20 @@ def read_roster(spark: SparkSession, root: str) -> DataFrame:
     return check_roster(read_table(spark, root, "roster"))
 
 
-def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept roster as headerless five-column CSV, values unchanged."""
-    df = (
+def import_roster_file(spark: SparkSession, path: str) -> DataFrame:
+    """Load a hand-kept roster from headerless five-column CSV and save it as a table.
+
+    Values stay as written, quoted line breaks and outer spaces included; an empty
+    field is an empty text. A record without exactly five fields, or a person who
+    appears twice, fails the load.
+    """
+    rows = (
         spark.read.schema(schemas.ROSTER)
-        .option("header", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(header=False, mode="FAILFAST", multiLine=True, escape='"')
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
-    return check_roster(df)
+    return check_roster(stored(rows.na.fill(""), "roster"))
 
 
 # The full crawl range: September and January terms of 2007..2021.

@@ -8,7 +8,7 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
-from termgrid.operators import availability, conflicts, enrolment, listings, prerequisites, teaching_load
+from termgrid.operators import availability, conflicts, enrolment, graph, listings, prerequisites, teaching_load
 from termgrid.operators import free_room_requests as fr
 from termgrid.operators import search_requests as sr
 from termgrid.operators.extract import extract_schedule
@@ -16,7 +16,7 @@ from termgrid.operators.requests import latency_report
 from termgrid.operators.search import search_text
 from termgrid.schemas import LISTING_PAGES, ROSTER, SCHEDULE, SCHEDULE_COLUMNS, WEB_REQUESTS
 from termgrid.sources import snapshot
-from termgrid.sources.tables import dedupe_pages, read_schedule, read_table
+from termgrid.sources.tables import DuplicateRosterKey, dedupe_pages, import_roster_file, read_schedule, read_table
 from termgrid.streaming import pipelines
 
 AT = dt.datetime(2020, 1, 1, 12)
@@ -201,3 +201,35 @@ def test_forecast_follows_the_season(spark):
     ))
     found = enrolment.forecast_course_enrolment(rows).first()
     assert (found.next_semester, found.method, round(found.forecast)) == ("201809", "season_trend", 40)
+
+
+def test_roster_file_keeps_values_as_written(spark, tmp_path):
+    # Made-up people in a hand-kept list.
+    lines = 'Stone, Ada ,Core,Ada@x.org,\n"O""Reed","Bo\nLee",,b\\c@x.org,"Arts, Music"\nstone,Ada,,,\n'
+    good, twice, short = (tmp_path / n for n in ("good.csv", "twice.csv", "short.csv"))
+    good.write_text(lines)
+    assert {tuple(r) for r in import_roster_file(spark, str(good)).collect()} == {
+        ("Stone", " Ada ", "Core", "Ada@x.org", ""), ('O"Reed', "Bo\nLee", "", "b\\c@x.org", "Arts, Music"), ("stone", "Ada", "", "", "")
+    }
+    twice.write_text(lines + "stone,Ada,x,y,z\n")
+    with pytest.raises(DuplicateRosterKey):
+        import_roster_file(spark, str(twice))
+    short.write_text(lines + "a,b,c\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        import_roster_file(spark, str(short))
+
+
+@pytest.mark.parametrize("since", ["201109", "201809"])
+def test_sketches_estimate_any_range_of_terms(spark, data_dir, since):
+    rows = read_schedule(spark, f"{data_dir}/sf0.01")
+    exact = graph.connected_instructors(rows, since).first()[0]
+    stored_sketches = graph.instructor_sketches(rows)
+    for found in (graph.estimate_connected(stored_sketches, since), graph.approx_connected_instructors(rows, since)):
+        assert abs(found.first()[0] - exact) <= 0.03 * exact
+    assert graph.estimate_connected(stored_sketches, "999999").first()[0] == 0
+
+
+def test_large_codes_are_paired_in_blocks(spark, data_dir):
+    rows = read_schedule(spark, f"{data_dir}/sf0.001")
+    whole = rows_of(graph.instructor_graph(rows))
+    assert whole and rows_of(graph.instructor_graph(rows, block=3)) == whole
