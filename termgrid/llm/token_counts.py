@@ -33,10 +33,10 @@ class PrefixCounts(Remembered):
     """For each pre-token met: the token count of each of its character prefixes."""
 
     # Pairs of tokens held; each takes about 150 bytes.
-    PAIRS = 200_000
+    PAIRS = 400_000
 
     def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
+        super().__init__(most=64 << 20)  # a prefix table is dear to fill
         self.encoding = encoding
         self.tokens = ahocorasick.Automaton()
         for word, token in encoding._mergeable_ranks.items():
