@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema, map_columns, slices
-from termgrid.llm.words import SHINGLE, random_words, window_hashes, word_hashes
+from termgrid.llm.words import random_words, shingle_hashes
 from termgrid.session import stored
 
 BIN_BITS = 8
@@ -26,10 +26,9 @@ LOW_BITS = 4
 
 def fingerprint(text: str | None) -> np.ndarray:
     """The low bits of each bin; nothing for a text without words."""
-    words = word_hashes(text)
-    if not len(words):
+    hashes = np.sort(shingle_hashes(text))
+    if not len(hashes):
         return np.zeros(0, np.uint8)
-    hashes = np.sort(window_hashes(words, min(SHINGLE, len(words))))
     bins = (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
     first = np.concatenate(([True], bins[1:] != bins[:-1]))
     low = np.zeros(BINS, np.uint8)

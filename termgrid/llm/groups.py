@@ -11,16 +11,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Members of a group that are compared in one task.
 PART = 4096
 
 
-def in_parts(members: DataFrame, group: str, member: str, most: int = PART) -> DataFrame:
-    """Rows (group, member, low, high, part), once for every pair of parts the member is compared in."""
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("parts"))
+def in_parts(members: DataFrame, group: str, member: str, load: Column | None = None) -> DataFrame:
+    """Rows (group, member, low, high, part), once for every pair of parts the member is compared in.
+
+    ``load`` is the share of a part that a member fills, by default the same for all.
+    """
+    load = F.lit(1 / PART) if load is None else load
+    sizes = members.groupBy(group).agg(F.ceil(F.sum(load)).cast("int").alias("parts"))
     placed = members.join(sizes, group).withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
     other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return other.select(

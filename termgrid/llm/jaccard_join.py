@@ -1,10 +1,11 @@
-"""Join near-duplicate texts on the Jaccard similarity of their word shingles.
-
-Candidates come from a forest of prefix tries over MinHash signatures: each tree
-orders the texts by its own stretch of the signature, and texts that share a
-prefix there are compared. The prefix is shortened until texts at the threshold
-meet in some tree with the wanted probability. Signatures thin the candidates,
-and every link is then decided on the full shingle sets.
+"""Join near-duplicate texts on the Jaccard similarity of their shingles.
+
+Candidates come from a forest of prefix tries over MinHash signatures. Each tree
+is the sorted list of all texts' values in its own stretch of the signature, so
+texts that share a prefix of any length stand together in it. The prefixes that
+texts must share start at full length and are shortened, tree by tree, until two
+texts at the threshold meet in some tree with the wanted probability. Signatures
+thin the candidates, and every link is then decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.batches import arrow_schema, slices
-from termgrid.llm.groups import in_parts, spanning_links, whole_groups
+from termgrid.llm.groups import PART, in_parts, spanning_links, whole_groups
 from termgrid.llm.repeated_ids import one_row_per_id
 from termgrid.llm.words import SHINGLE, mix, random_words, shingles
 from termgrid.operators.components import connected_components
@@ -29,13 +30,16 @@ DEPTH = 8
 CHUNK = 1 << 14
 # Estimates from the signature may fall short of the truth by this much (over four standard errors).
 MARGIN = 0.15
+# Shingles of a part of a class: bounds the memory of the task that compares two parts.
+MOST_SHINGLES = 1 << 20
 
 
-def prefix_length(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> int:
-    """The longest prefix at which texts of this similarity meet in some tree often enough."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def prefix_lengths(similarity: float, recall: float, trees: int = TREES, depth: int = DEPTH) -> list[int]:
+    """How many values texts must share in each tree, for those of this similarity to meet often enough."""
+    lengths = [depth] * trees
+    while max(lengths) > 1 and 1 - np.prod([1 - similarity**n for n in lengths]) < recall:
+        lengths[lengths.index(max(lengths))] -= 1
+    return lengths
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -50,8 +54,8 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, a 128-bit code of its shingle set, and its signature; texts without words are left out."""
-    schema = "doc_id long, one long, two long, signature binary"
+    """doc_id, a 128-bit code of its shingle set, the set's size and signature; texts without words are left out."""
+    schema = "doc_id long, one long, two long, shingles long, signature binary"
     out = arrow_schema(schema)
 
     def run(batches):
@@ -62,30 +66,60 @@ def _signatures(documents: DataFrame, size: int) -> DataFrame:
                 if len(found):
                     one = mix(found).sum().view(np.int64)
                     two = mix(found ^ np.uint64(len(found))).sum().view(np.int64)
-                    rows.append((doc, int(one), int(two), signature(found).tobytes()))
+                    rows.append((doc, int(one), int(two), len(found), signature(found).tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
 
     return documents.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(run, schema)
 
 
-def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links (a, b) that connect all texts which may be similar enough, from the prefix tries."""
-    length = prefix_length(similarity, recall)
-    least = similarity - MARGIN
-    out = arrow_schema("tree int, prefix binary, doc_id long")
-    edge = arrow_schema("a long, b long")
+def _tries(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Rows (node, doc_id) for the texts that share a prefix of its tree's length with another.
+
+    The order ends with doc_id, so however many texts share a prefix, they are spread
+    over as many tasks as their number asks for. Only neighbours in it are compared.
+    The first and last text of a task may have their match in the next one and stay.
+    """
+    schema = "tree int, prefix binary, doc_id long"
+    out = arrow_schema(schema)
 
-    def prefixes(batches):
+    def leaves(batches):
         for part in slices(batches, 4096):
-            values = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint16)
-            heads = np.ascontiguousarray(values.reshape(-1, TREES, DEPTH)[:, :, :length])
-            keys = [h.tobytes() for h in heads.reshape(-1, length)]
+            values = b"".join(part.column("signature").to_pylist())
+            prefixes = pa.Array.from_buffers(pa.binary(2 * DEPTH), part.num_rows * TREES, [None, pa.py_buffer(values)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.tile(np.arange(TREES, dtype=np.int32), part.num_rows)), pa.array(keys, pa.binary()),
+                [pa.array(np.tile(np.arange(TREES, dtype=np.int32), part.num_rows)), prefixes.cast(pa.binary()),
                  pa.array(np.repeat(part.column("doc_id").to_numpy(), TREES))], schema=out
             )
 
+    def matched(batches):
+        last, before = None, True
+        for part in batches:
+            if not part.num_rows:
+                continue
+            rows = pa.Table.from_batches([last, part] if last else [part]).combine_chunks()
+            tree = rows["tree"].to_numpy()
+            values = np.frombuffer(b"".join(rows["prefix"].to_pylist()), np.uint16).reshape(-1, DEPTH)
+            common = np.logical_and.accumulate(values[1:] == values[:-1], axis=1).sum(axis=1)
+            after = (tree[1:] == tree[:-1]) & (common >= np.array(lengths)[tree[1:]])
+            known = np.append(before, after)
+            yield from rows.slice(0, len(after)).filter(pa.array(known[:-1] | after)).to_batches()
+            last, before = rows.slice(len(after)).to_batches()[0], known[-1]
+        if last:
+            yield last
+
+    order = ["tree", "prefix", "doc_id"]
+    leaf = texts.select("doc_id", "signature").mapInArrow(leaves, schema)
+    tries = leaf.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(matched, schema)
+    length = F.array(*map(F.lit, lengths))[F.col("tree")]
+    return tries.select(F.xxhash64("tree", F.substring("prefix", F.lit(1), 2 * length)).alias("node"), "doc_id")
+
+
+def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Links (a, b) that connect all texts which may be similar enough, from the prefix tries."""
+    least = similarity - MARGIN
+    edge = arrow_schema("a long, b long")
+
     def links(batches):
         for group in whole_groups(batches, ["node", "low", "high"]):
             docs = group["doc_id"].to_numpy()
@@ -100,10 +134,7 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
                 schema=edge,
             )
 
-    nodes = texts.select("doc_id", "signature").mapInArrow(prefixes, "tree int, prefix binary, doc_id long")
-    nodes = nodes.select(F.xxhash64("tree", "prefix").alias("node"), "doc_id")
-    shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
-    members = stored(nodes.join(shared, "node"), "tries")
+    members = stored(_tries(texts, prefix_lengths(similarity, recall)), "tries")
     placed = in_parts(members, "node", "doc_id").join(texts.select("doc_id", "signature"), "doc_id")
     ordered = placed.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
     return ordered.mapInArrow(links, "a long, b long").distinct()
@@ -145,7 +176,8 @@ def _verified(documents: DataFrame, classes: DataFrame, similarity: float, size:
                     root[np.isin(root, joined)] = joined[0]
             yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(docs[root]), pa.array(links)], schema=out)
 
-    placed = in_parts(classes, "component", "doc_id").join(classes.select("doc_id", "copies"), "doc_id")
+    load = F.greatest(F.lit(1 / PART), F.col("shingles") / MOST_SHINGLES)
+    placed = in_parts(classes, "component", "doc_id", load).join(classes.select("doc_id", "copies"), "doc_id")
     keys = ["component", "low", "high"]
     texts = documents.select("doc_id", "text").join(placed, "doc_id")
     given = texts.select(*keys, "part", "doc_id", "copies", "text")
@@ -164,8 +196,8 @@ def near_duplicates(
     Documents are linked when the Jaccard similarity of their shingle sets is at
     least ``similarity``. ``n_links`` counts the other documents linked directly,
     ``class_id`` is the smallest doc_id that links lead to, and ``copy_of`` the
-    smallest doc_id with the same shingles. A text shorter than a shingle is one
-    shingle. A null text, or one without words, is linked to none. Rows that share
+    smallest doc_id with the same shingles. In scripts written without spaces each
+    character counts as a word. A text shorter than a shingle is one shingle. A null text, or one without words, is linked to none. Rows that share
     a doc_id are one document, with the greatest of their texts: each of them gets
     the same result, and they are not counted as links. Rows without a doc_id are
     left out.
@@ -174,8 +206,8 @@ def near_duplicates(
     documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     signed = stored(_signatures(documents, size), "signatures")
     same = signed.groupBy("one", "two").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
-    known = stored(signed.select("doc_id", "one", "two").join(same, ["one", "two"]).drop("one", "two"), "copies")
-    firsts = known.where("doc_id = copy_of").select("doc_id", "copies")
+    known = stored(signed.select("doc_id", "one", "two", "shingles").join(same, ["one", "two"]).drop("one", "two"), "copies")
+    firsts = known.where("doc_id = copy_of").select("doc_id", "copies", "shingles")
     texts = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "signature")
 
     classes = connected_components(_candidates(texts, similarity, recall))

@@ -39,8 +39,24 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(text: str | None, seed: int = 0) -> np.ndarray:
-    """One hash per word: a random weight for each place in a word, times its byte."""
+def _character_bounds(letters: np.ndarray) -> np.ndarray:
+    """Where characters of scripts written without spaces start and end, in UTF-8 bytes."""
+    follow = np.append(letters[1:], np.uint8(0))
+    # Kana, Chinese characters and their punctuation; Thai and Lao; Burmese; Khmer.
+    three = (letters >= 0xE3) & (letters <= 0xE9)
+    three |= (letters == 0xE0) & (follow >= 0xB8) & (follow <= 0xBB)
+    three |= (letters == 0xE1) & ((follow <= 0x82) | (follow == 0x9E) | (follow == 0x9F))
+    # Rarer Chinese characters.
+    four = (letters == 0xF0) & (follow >= 0xA0)
+    at, rare = np.flatnonzero(three), np.flatnonzero(four)
+    return np.concatenate((at, at + 3, rare, rare + 4))
+
+
+def word_hashes(text: str | None, seed: int = 0, apart: bool = False) -> np.ndarray:
+    """One hash per word: a random weight for each place in a word, times its byte.
+
+    With ``apart``, each character of a script written without spaces is a word.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
     starts, ends = word_bounds(data)
     if not len(starts):
@@ -48,6 +64,10 @@ def word_hashes(text: str | None, seed: int = 0) -> np.ndarray:
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     letters = data[~_SPACE[data]]
+    if apart and letters.max() >= 0xE0:
+        first = np.union1d(first, _character_bounds(letters))
+        first = first[first < len(letters)]
+        lengths = np.diff(np.append(first, len(letters)))
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     weight = random_words(int(lengths.max()), seed) | np.uint64(1)
     return mix(np.add.reduceat((letters + np.uint64(1)) * weight[place], first))
@@ -69,7 +89,12 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(h[:n] * np.uint64(_GOLDEN) + h[size - half : size - half + n])
 
 
+def shingle_hashes(text: str | None, size: int = SHINGLE) -> np.ndarray:
+    """Hash of every shingle in order. A shorter text is one shingle; one without words has none."""
+    words = word_hashes(text, apart=True)
+    return window_hashes(words, min(size, len(words))) if len(words) else words
+
+
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
-    """Distinct shingle hashes, sorted. A shorter text is one shingle; one without words has none."""
-    words = word_hashes(text)
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else words
+    """Distinct shingle hashes, sorted."""
+    return np.unique(shingle_hashes(text, size))

@@ -76,6 +76,52 @@ def test_near_duplicates_match_brute_force(spark):
         assert near or got[i].class_id == i
 
 
+def test_near_copies_without_spaces_are_found(spark):
+    rng = random.Random(6)
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(120))
+    thai = "".join(chr(rng.randrange(0x0E01, 0x0E2F)) for _ in range(120))
+    texts = [chinese, chinese[:60] + "水" + chinese[61:], thai, thai[:60] + "-" + thai[61:], chinese[::-1]]
+    got = sorted(jaccard_join.near_duplicates(table(spark, texts)).collect())
+    assert [(r.class_id, r.n_links) for r in got] == [(0, 1), (0, 1), (2, 1), (2, 1), (4, 0)]
+    marks = [fingerprints.fingerprint(t) for t in texts]
+    assert fingerprints.likeness(marks[0], marks[1]) > 0.7 > 0.2 > fingerprints.likeness(marks[0], marks[4])
+
+
+def test_prefixes_are_shortened_until_the_recall_is_met():
+    assert jaccard_join.prefix_lengths(1.0, 0.999) == [jaccard_join.DEPTH] * jaccard_join.TREES
+    for similarity, recall in ((0.8, 0.999), (0.8, 0.99), (0.6, 0.9)):
+        lengths = jaccard_join.prefix_lengths(similarity, recall)
+        longer = [n + (i == lengths.index(min(lengths))) for i, n in enumerate(lengths)]
+
+        def met(prefixes):
+            missed = 1.0
+            for n in prefixes:
+                missed *= 1 - similarity**n
+            return 1 - missed
+
+        assert met(lengths) >= recall > met(longer) and max(lengths) - min(lengths) <= 1
+
+
+def test_most_pairs_at_the_threshold_are_linked(spark):
+    """Pairs of made-up texts that share 80 of 100 shingles."""
+    rng = random.Random(7)
+    texts = []
+    for _ in range(400):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(94)]
+        texts += [" ".join(words), " ".join("x" if i in (30, 60) else w for i, w in enumerate(words))]
+    rows = jaccard_join.near_duplicates(table(spark, texts)).collect()
+    assert sum(r.n_links for r in rows) >= 0.98 * len(rows)
+    assert all(r.class_id in (r.doc_id, r.doc_id - r.doc_id % 2) for r in rows)
+
+
+def test_long_near_copies_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_SHINGLES", 2000)
+    words = prose(random.Random(8), 900).split()
+    texts = [" ".join([*words[:i], "new", *words[i + 1 :]]) for i in range(0, 900, 60)]
+    rows = jaccard_join.near_duplicates(table(spark, texts)).collect()
+    assert {(r.class_id, r.n_links) for r in rows} == {(0, len(texts) - 1)}
+
+
 def test_repeated_ids_are_one_document(spark):
     text, other = prose(random.Random(3), 60), prose(random.Random(4), 60)
     rows = [(1, text), (1, text), (1, text), (1, None), (2, text), (3, other), (3, other), (None, text)]
