@@ -9,16 +9,18 @@ from termgrid.session import stored
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node ``a`` with the smallest of itself and its neighbours ``b``."""
-    return edges.groupBy("a").agg(F.min("b").alias("low")).select(
-        "a", F.least("a", "low").alias("low")
-    )
+    """Each node ``a`` with its smallest neighbour ``b``. Needs a > b."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the node's smallest neighbour."""
-    both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.join(_lowest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    """Hang every larger neighbour of a node on the node's smallest neighbour, or on the node. Needs a > b.
+
+    The smallest neighbours are stored, so that Spark can split the many edges of
+    a single node over several tasks when it looks them up.
+    """
+    low = stored(_lowest(edges), "smallest-neighbours").withColumnRenamed("a", "node")
+    return edges.join(low, F.col("b") == F.col("node"), "left").select("a", F.coalesce("low", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
