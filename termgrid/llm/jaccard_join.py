@@ -136,7 +136,7 @@ def _candidates(texts: DataFrame, similarity: float, recall: float) -> DataFrame
 
     members = stored(_tries(texts, prefix_lengths(similarity, recall)), "tries")
     placed = in_parts(members, "node", "doc_id").join(texts.select("doc_id", "signature"), "doc_id")
-    ordered = placed.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
+    ordered = placed.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high", "doc_id")
     return ordered.mapInArrow(links, "a long, b long").distinct()
 
 
@@ -183,7 +183,7 @@ def _verified(documents: DataFrame, classes: DataFrame, similarity: float, size:
     given = texts.select(*keys, "part", "doc_id", "copies", "text")
     schema = "component long, low int, high int, part int, doc_id long, copies long, shingles binary"
     return (
-        given.mapInArrow(sets, schema).repartition(*keys).sortWithinPartitions(*keys)
+        given.mapInArrow(sets, schema).repartition(*keys).sortWithinPartitions(*keys, "doc_id")
         .mapInArrow(compare, "doc_id long, root long, links long")
     )
 
