@@ -206,6 +206,7 @@ def near_duplicates(
     documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     signed = stored(_signatures(documents, size), "signatures")
     same = signed.groupBy("one", "two").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
+    same = stored(same, "shingle-sets")
     known = stored(signed.select("doc_id", "one", "two", "shingles").join(same, ["one", "two"]).drop("one", "two"), "copies")
     firsts = known.where("doc_id = copy_of").select("doc_id", "copies", "shingles")
     texts = signed.join(firsts, "doc_id", "left_semi").select("doc_id", "signature")
