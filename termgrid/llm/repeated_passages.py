@@ -118,11 +118,12 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     runs = stored(_anchor_runs(documents, shorter, window), "runs")
     shared = runs.groupBy("run").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
-    found = runs.join(shared, "run", "left_semi").join(copies, "doc_id", "left_anti")
+    # Stored, the shared runs can be broadcast where they are few, and a very common one split over tasks.
+    found = runs.join(stored(shared.select("run"), "shared-runs"), "run", "left_semi").join(copies, "doc_id", "left_anti")
     for length in longer:
         runs = stored(_longer_runs(documents, _starts(found), shorter, length), "runs")
         first = runs.groupBy("run", "run2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        found, shorter = runs.join(first.where("first < last"), ["run", "run2"]), length
+        found, shorter = runs.join(stored(first.where("first < last"), "shared-runs"), ["run", "run2"]), length
     later = _starts(found.where("doc_id > first")).withColumn("whole", F.lit(False))
     return later.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("whole")))
 
