@@ -2,15 +2,17 @@
 
 This is the only per-row Python in extraction: Spark has no HTML parser,
 and listing pages are malformed in ways a regex cannot follow (unclosed
-cells, nested tables, entities). The helper builds a small element tree
+cells, nested tables, entities). The helper builds small element trees
 with the standard-library tokenizer, closing cells and rows the way
-browsers do, and returns plain texts. Every field is then read from these
+browsers do, and hands out each section's plain texts as soon as the next
+one begins, so no more than one section's elements are held. Every field is then read from these
 texts by native Spark expressions.
 """
 
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from itertools import islice
 
 from termgrid.functions.columns import WHITESPACE
 
@@ -20,6 +22,9 @@ _VOID = {
 }
 _CELLS = {"td", "th"}
 _TABLE_PARTS = {"td", "th", "tr", "thead", "tbody", "tfoot", "caption"}
+# Characters parsed at a time, and sections handed to Spark at a time.
+PIECE = 1 << 16
+SECTIONS_AT_ONCE = 1000
 
 
 class _Node:
@@ -55,22 +60,37 @@ class _Node:
         return "".join(parts)
 
 
-class _TreeBuilder(HTMLParser):
+class _ListingParser(HTMLParser):
+    """Collects the rows of a page's first listing table, one outermost row at a time."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", frozenset())
-        self.stack = [self.root]
+        self.stack = [_Node("#root", frozenset())]
+        self.table: _Node | None = None
+        self.row: _Node | None = None
+        self.rows: list[_Node] = []
+
+    def _cut(self, k: int):
+        """Close the element at place ``k`` of the stack and all inside it."""
+        if self.row is not None and any(node is self.row for node in self.stack[k:]):
+            self.rows.append(self.row)
+            self.row = None
+        del self.stack[k:]
 
     def _close(self, tags: set, boundary: set) -> bool:
         for k in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[k].tag
             if tag in tags:
-                del self.stack[k:]
+                self._cut(k)
                 return True
             if tag in boundary:
                 return False
         return False
 
+    def close(self):
+        super().close()
+        self._cut(1)
+
     def _open(self, tag, attrs, push: bool):
         if tag in _CELLS:
             self._close(_CELLS, {"table", "tr"})
@@ -81,7 +101,15 @@ class _TreeBuilder(HTMLParser):
             if name == "class" and value:
                 classes = frozenset(value.split())
         node = _Node(tag, classes)
-        self.stack[-1].children.append(node)
+        if self.row is not None:
+            self.stack[-1].children.append(node)
+        elif tag == "tr" and any(n is self.table for n in self.stack):
+            if push:
+                self.row = node
+            else:
+                self.rows.append(node)
+        elif self.table is None and tag == "table" and "datadisplaytable" in classes:
+            self.table = node
         if push and tag not in _VOID:
             self.stack.append(node)
 
@@ -100,22 +128,50 @@ class _TreeBuilder(HTMLParser):
             self._close({tag}, {"table"} | _TABLE_PARTS)
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        if self.row is not None:
+            self.stack[-1].children.append(data)
 
 
 def _strip(s: str) -> str:
     return s.strip(WHITESPACE)
 
 
-def parse_tree(html: str) -> _Node:
-    builder = _TreeBuilder()
-    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-    builder.close()
-    return builder.root
-
-
-def split_page(html: str | None):
-    """Sections of one page, or None when it has no listing table.
+def _listing_rows(html: str):
+    """None once a listing table begins, then all its table rows in document order."""
+    parser = _ListingParser()
+    begun = False
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
+    for at in range(0, len(html) + 1, PIECE):
+        parser.feed(html[at : at + PIECE])
+        if at + PIECE > len(html):
+            parser.close()
+        if parser.table is not None and not begun:
+            begun = True
+            yield None
+        rows, parser.rows = parser.rows, []
+        for row in rows:
+            yield row
+            yield from row.iter("tr")
+
+
+def _section(header: str, rows: list[_Node]) -> tuple:
+    seats: list[str] = []
+    meetings: list[list[str]] = []
+    for table in rows[0].iter("table") if rows else ():
+        caption = table.find("caption")
+        if "bordertable" not in table.classes or caption is None:
+            continue
+        title = caption.text()
+        cells = [_strip(td.text()) for td in table.iter("td") if "dbdefault" in td.classes]
+        if "Registration" in title:
+            seats = cells
+        if "Scheduled" in title:
+            meetings.append(cells)
+    return header, rows[0].text() if rows else None, [r.text() for r in rows[1:]], seats, meetings
+
+
+def page_sections(html: str | None):
+    """Yield the sections of one page, or a single None when it has no listing table.
 
     Each section is (header, detail, notes, seat_cells, meeting_cells):
     the trimmed header text, the first following row's text (None if the
@@ -123,47 +179,21 @@ def split_page(html: str | None):
     the detail row's last registration table and, per meeting table, its
     trimmed cells.
     """
-    root = parse_tree(html or "")
-    table = next(
-        (t for t in root.iter("table") if "datadisplaytable" in t.classes), None
-    )
-    if table is None:
-        return None
-    sections = []
-    for tr in table.iter("tr"):
-        th = tr.find("th")
-        if th is not None:
-            sections.append((_strip(th.text()), []))
-        elif sections:
-            sections[-1][1].append(tr)
-    out = []
-    for header, rows in sections:
-        detail = rows[0] if rows else None
-        seats: list[str] = []
-        meetings: list[list[str]] = []
-        if detail is not None:
-            for t in detail.iter("table"):
-                if "bordertable" not in t.classes:
-                    continue
-                caption = t.find("caption")
-                if caption is None:
-                    continue
-                ctext = caption.text()
-                cells = [_strip(td.text()) for td in t.iter("td") if "dbdefault" in td.classes]
-                if "Registration" in ctext:
-                    seats = cells
-                if "Scheduled" in ctext:
-                    meetings.append(cells)
-        out.append(
-            (
-                header,
-                detail.text() if detail is not None else None,
-                [r.text() for r in rows[1:]],
-                seats,
-                meetings,
-            )
-        )
-    return out
+    found = _listing_rows(html or "")
+    if next(found, found) is found:
+        yield None
+        return
+    header, rows = None, []
+    for row in found:
+        title = row.find("th")
+        if title is None:
+            rows.append(row)
+            continue
+        if header is not None:
+            yield _section(header, rows)
+        header, rows = _strip(title.text()), []
+    if header is not None:
+        yield _section(header, rows)
 
 
 def split_batches(batches):
@@ -186,30 +216,17 @@ def split_batches(batches):
         ]
     )
     assert [f.name for f in SECTIONS.fields] == arrow_schema.names
-    for batch in batches:
-        cols = {n: [] for n in arrow_schema.names}
-        ids = batch.column("page_id").to_pylist()
-        crawls = (
-            batch.column("crawl_id").to_pylist()
-            if "crawl_id" in batch.schema.names
-            else [None] * batch.num_rows
+    def rows():
+        for batch in batches:
+            crawls = batch.column("crawl_id") if "crawl_id" in batch.schema.names else pa.nulls(batch.num_rows)
+            columns = (batch.column("page_id"), crawls, batch.column("semester"), batch.column("html"))
+            for page, crawl, semester, html in zip(*columns):
+                ids = (page.as_py(), crawl.as_py(), semester.as_py())
+                for seq, section in enumerate(page_sections(html.as_py())):
+                    yield (*ids, None, *[None] * 5) if section is None else (*ids, seq, *section)
+
+    found = rows()
+    while part := list(islice(found, SECTIONS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*part), arrow_schema)], schema=arrow_schema
         )
-        sems = batch.column("semester").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        for pid, crawl, sem, html in zip(ids, crawls, sems, htmls):
-            sections = split_page(html)
-            if sections is None:
-                rows = [(None, None, None, None, None, None)]
-            else:
-                rows = [(seq, *s) for seq, s in enumerate(sections)]
-            for seq, header, detail, notes, seats, meetings in rows:
-                cols["page_id"].append(pid)
-                cols["crawl_id"].append(crawl)
-                cols["semester"].append(sem)
-                cols["seq"].append(seq)
-                cols["header"].append(header)
-                cols["detail"].append(detail)
-                cols["notes"].append(notes)
-                cols["seat_cells"].append(seats)
-                cols["meeting_cells"].append(meetings)
-        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)

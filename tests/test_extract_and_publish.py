@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from termgrid.functions.html_sections import split_page
+from termgrid.functions import html_sections
 from termgrid.operators import crawls
 from termgrid.operators import extract as ex
 from termgrid.sources import export, snapshot
@@ -154,7 +154,21 @@ def test_a_page_is_listed_by_the_same_rule_as_it_is_extracted(spark):
         "page_id", "1L AS crawl_id", "timestamp'2020-01-01' AS fetched_at", "html"
     )
     got = {r.page_id: r.has_listing for r in crawls.page_facts(df).collect()}
-    assert got == {i: split_page(html) is not None for i, html in enumerate(pages)}
+    assert got == {i: next(html_sections.page_sections(html), ()) is not None for i, html in enumerate(pages)}
+
+
+def test_sections_are_handed_out_as_the_page_is_read(monkeypatch):
+    row = "<tr><th>Stones &amp; {0}<tr><td>about {0}<table class=bordertable><caption>Scheduled</caption><td class=dbdefault>M</table>"
+    html = "<p><table class=datadisplaytable>" + "".join(row.format(i) for i in range(50)) + "</table><th>after"
+    whole = list(html_sections.page_sections(html))
+    assert whole == [(f"Stones & {i}", f"about {i}ScheduledM", [], [], [["M"]]) for i in range(50)]
+    parsed = []
+    feed = html_sections._ListingParser.feed
+    monkeypatch.setattr(html_sections, "PIECE", 7)
+    monkeypatch.setattr(html_sections._ListingParser, "feed", lambda self, part: (parsed.append(part), feed(self, part)))
+    sections = html_sections.page_sections(html)
+    assert next(sections) == whole[0] and sum(map(len, parsed)) < 3 * len(row)
+    assert list(sections) == whole[1:]
 
 
 def test_repeated_pages_are_left_out_in_one_scan(spark, data_dir, tmp_path):
