@@ -251,11 +251,13 @@ def _next_term(semester: F.Column) -> F.Column:
 
 
 def forecast_course_enrolment(
-    schedule: DataFrame, subject: str = "COMP", since: str = "2015"
+    schedule: DataFrame, subject: str = "COMP", since: str = "2015", years_kept: int = 2
 ) -> DataFrame:
     """Forecast next regular term's lecture enrolment per course.
 
-    For each course, the forecast term follows its latest term. Terms of
+    All courses are forecast for the term after the schedule's latest one with
+    enrolment. A course not held in the ``years_kept`` years before it counts as
+    dropped, with a forecast of 0. Terms of
     the same month form a season (September intakes differ from January
     ones): with two or more past terms of that season, the forecast is the
     season's least-squares line at the forecast term ('season_trend');
@@ -271,7 +273,8 @@ def forecast_course_enrolment(
         F.max("semester").alias("last_semester"),
         F.max_by("actual", "semester").alias("last_actual"),
     )
-    target = latest.withColumn("next_semester", _next_term(F.col("last_semester")))
+    newest = schedule.where(F.col("actual").isNotNull()).agg(F.max("semester")).scalar()
+    target = latest.withColumn("next_semester", _next_term(newest))
     season = enrol.withColumn("month", F.substring("semester", 5, 2)).groupBy("code", "month").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("x").alias("nx"),
@@ -287,7 +290,9 @@ def forecast_course_enrolment(
     ) / 12
     trend = F.col("intercept") + F.col("slope") * nx
     use_trend = (F.col("nx") >= 2) & trend.isNotNull()
-    value = F.when(use_trend, trend).otherwise(
+    kept_from = F.concat(F.substring("next_semester", 1, 4).cast("int") - years_kept, F.col("month"))
+    dropped = F.col("last_semester") < kept_from
+    value = F.when(dropped, 0.0).when(use_trend, trend).otherwise(
         F.coalesce(F.col("season_last"), F.col("last_actual")).cast("double")
     )
     return t.select(
@@ -295,6 +300,6 @@ def forecast_course_enrolment(
         "last_semester",
         "next_semester",
         F.greatest(F.lit(0.0), value).alias("forecast"),
-        F.when(use_trend, "season_trend").otherwise("last_value").alias("method"),
+        F.when(dropped, "dropped").when(use_trend, "season_trend").otherwise("last_value").alias("method"),
         F.coalesce(F.col("n"), F.lit(0)).alias("season_terms"),
     )

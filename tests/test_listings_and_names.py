@@ -198,9 +198,11 @@ def test_a_repeated_roster_row_counts_once(spark):
 def test_forecast_follows_the_season(spark):
     rows = schedule(spark, *(
         {"semester": t, "actual": n, "crn": t} for t, n in [("201509", 10), ("201609", 20), ("201709", 30), ("201801", 5)]
-    ))
-    found = enrolment.forecast_course_enrolment(rows).first()
-    assert (found.next_semester, found.method, round(found.forecast)) == ("201809", "season_trend", 40)
+    ), {"semester": "201601", "actual": 9, "code": "COMP 2000U"}, {"semester": "201609", "actual": 7, "code": "COMP 3000U"})
+    found = enrolment.forecast_course_enrolment(rows).collect()
+    assert {(r.code[5], r.next_semester, r.method, round(r.forecast)) for r in found} == {
+        ("1", "201809", "season_trend", 40), ("2", "201809", "dropped", 0), ("3", "201809", "last_value", 7)
+    }
 
 
 def test_roster_file_keeps_values_as_written(spark, tmp_path):
