@@ -112,9 +112,11 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     shorter, *longer = levels(window)
     words = F.trim(F.regexp_replace("text", r"[ \t-\r]+", " "))
-    copies = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.md5(words).alias("copy"))
-    firsts = copies.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = stored(copies.join(firsts, "copy").where("doc_id > first").select("doc_id").distinct(), "copies")
+    texts = documents.where("text IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.md5(words).alias("copy"))
+    texts = stored(texts, "texts")
+    firsts = texts.groupBy("copy").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = texts.join(stored(firsts, "copied-texts"), "copy").where("doc_id > first").select("doc_id").distinct()
+    copies = stored(copies, "copies")
 
     runs = stored(_anchor_runs(documents, shorter, window), "runs")
     shared = runs.groupBy("run").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a != b")
