@@ -12,7 +12,7 @@ from termgrid.operators import availability, conflicts, enrolment, graph, listin
 from termgrid.operators import free_room_requests as fr
 from termgrid.operators import search_requests as sr
 from termgrid.operators.extract import extract_schedule
-from termgrid.operators.requests import latency_report
+from termgrid.operators.requests import latency_report, parse_web_requests
 from termgrid.operators.search import search_text
 from termgrid.schemas import LISTING_PAGES, ROSTER, SCHEDULE, SCHEDULE_COLUMNS, WEB_REQUESTS
 from termgrid.sources import snapshot
@@ -122,6 +122,25 @@ def test_replay_equals_single_searches(spark, data_dir):
             assert rows_of(windows.where(F.col("request_id") == i).drop("request_id")) == rows_of(single)
 
 
+def test_rooms_alike_are_counted_once_for_all_requests(spark):
+    # made-up rooms and requests
+    masks = [f"m_{d}" for d in "MTWRF"]
+    rooms = spark.range(300).selectExpr(
+        "'201609' AS semester", "'Hall ' || id AS room", "'North' AS campus", "1L AS flex", "CAST(50 + id % 40 AS INT) AS capacity",
+        *(f"0L AS {m}" for m in masks))
+    courses = spark.createDataFrame([], "semester string, code string, " + ", ".join(f"{m} long" for m in masks))
+    tables = fr.RoomTables(rooms, courses, list("MTWRF"))
+    queries = ["semester=201609&duration=12", "semester=201609&duration=12&cap=60", "semester=201609&duration=12&cap=60&weekday=M"]
+    requests = spark.createDataFrame([(i, AT, AT, "/q/free", q, "10.0.0.1") for i, q in enumerate(queries)], WEB_REQUESTS)
+    questions = fr.questions_of(parse_web_requests(requests), tables)
+    # Two limits asked for make two kinds of rooms, each with a row per weekday.
+    assert fr.room_kinds(fr.free_weeks(questions, tables)).count() == 10
+    answers, windows = fr.answer_free_room_requests(requests, tables)
+    large = rooms.where("capacity >= 60").count()
+    assert rows_of(answers) == {(0, "too_many", 1500): 1, (1, "too_many", 5 * large): 1, (2, "ok", large): 1}
+    assert windows.count() == large
+
+
 @pytest.mark.parametrize("kind", ["free", "search"])
 def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path, kind):
     root = f"{data_dir}/sf0.001"
