@@ -15,7 +15,7 @@ from termgrid.operators.extract import extract_schedule
 from termgrid.operators.requests import latency_report, parse_web_requests
 from termgrid.operators.search import search_text
 from termgrid.schemas import LISTING_PAGES, ROSTER, SCHEDULE, SCHEDULE_COLUMNS, WEB_REQUESTS
-from termgrid.sources import snapshot
+from termgrid.sources import snapshot, tables
 from termgrid.sources.tables import DuplicateRosterKey, dedupe_pages, import_roster_file, read_schedule, read_table
 from termgrid.streaming import pipelines
 
@@ -122,6 +122,16 @@ def test_replay_equals_single_searches(spark, data_dir):
             assert rows_of(windows.where(F.col("request_id") == i).drop("request_id")) == rows_of(single)
 
 
+def test_more_pages_are_read_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PAGES_AT_ONCE", 5)
+    # made-up pages in a single file
+    rows = [(i, 1, "201609", "MATH", AT, "<p>none</p>") for i in range(400)]
+    spark.createDataFrame(rows, LISTING_PAGES).coalesce(1).write.parquet(str(tmp_path / "pages"))
+    pages = dedupe_pages(spark.read.schema(LISTING_PAGES).parquet(str(tmp_path / "pages")))
+    assert pages.rdd.getNumPartitions() == 80
+    assert pages.count() == 400
+
+
 def test_rooms_alike_are_counted_once_for_all_requests(spark):
     # made-up rooms and requests
     masks = [f"m_{d}" for d in "MTWRF"]
@@ -129,13 +139,13 @@ def test_rooms_alike_are_counted_once_for_all_requests(spark):
         "'201609' AS semester", "'Hall ' || id AS room", "'North' AS campus", "1L AS flex", "CAST(50 + id % 40 AS INT) AS capacity",
         *(f"0L AS {m}" for m in masks))
     courses = spark.createDataFrame([], "semester string, code string, " + ", ".join(f"{m} long" for m in masks))
-    tables = fr.RoomTables(rooms, courses, list("MTWRF"))
+    room_tables = fr.RoomTables(rooms, courses, list("MTWRF"))
     queries = ["semester=201609&duration=12", "semester=201609&duration=12&cap=60", "semester=201609&duration=12&cap=60&weekday=M"]
     requests = spark.createDataFrame([(i, AT, AT, "/q/free", q, "10.0.0.1") for i, q in enumerate(queries)], WEB_REQUESTS)
-    questions = fr.questions_of(parse_web_requests(requests), tables)
+    questions = fr.questions_of(parse_web_requests(requests), room_tables)
     # Two limits asked for make two kinds of rooms, each with a row per weekday.
-    assert fr.room_kinds(fr.free_weeks(questions, tables)).count() == 10
-    answers, windows = fr.answer_free_room_requests(requests, tables)
+    assert fr.room_kinds(fr.free_weeks(questions, room_tables)).count() == 10
+    answers, windows = fr.answer_free_room_requests(requests, room_tables)
     large = rooms.where("capacity >= 60").count()
     assert rows_of(answers) == {(0, "too_many", 1500): 1, (1, "too_many", 5 * large): 1, (2, "ok", large): 1}
     assert windows.count() == large
