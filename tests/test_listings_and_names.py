@@ -13,7 +13,7 @@ from termgrid.operators import free_room_requests as fr
 from termgrid.operators import search_requests as sr
 from termgrid.operators.extract import extract_schedule
 from termgrid.operators.requests import latency_report, parse_web_requests
-from termgrid.operators.search import search_text
+from termgrid.operators.search import match_courses, search_text
 from termgrid.schemas import LISTING_PAGES, ROSTER, SCHEDULE, SCHEDULE_COLUMNS, WEB_REQUESTS
 from termgrid.sources import snapshot, tables
 from termgrid.sources.tables import DuplicateRosterKey, dedupe_pages, import_roster_file, read_schedule, read_table
@@ -77,6 +77,27 @@ def test_clashes_need_every_pair_of_sections(spark):
     assert rows_of(conflicts.unavoidable_clashes(rows, "COMP")) == {("201609", a, b, 2, 1): 1, ("201609", c, b, 1, 1): 1}
 
 
+def test_searches_go_on_until_they_have_their_courses(spark, monkeypatch):
+    monkeypatch.setattr(sr, "FIRST_PART", 2)
+    monkeypatch.setattr(sr, "PART_GROWTH", 3)
+    monkeypatch.setattr(sr, "MAX_COURSES", 4)
+    titles = ["Red Stones", "Blue Stones", "Red Blue Sand"]
+    rows = schedule(spark, *({"code": f"COMP 1{i:03}U", "title": titles[i % 3], "instructor": f"Ada {i}"} for i in range(30)),
+                    {"code": "COMP 0001U", "title": None})
+    texts = ["stones", "+red +blue", "+red +blue sand", "+red +stones +blue", "red sand comp1029u", "comp1029u", "+", "%21", "+sto +ada red", "nothing", "+29 ada"]
+    requests = spark.createDataFrame(
+        [(i, AT, AT, "/q/search", "semester=201609&search=" + t.replace("+", "%2B").replace(" ", "+"), "10.0.0.1") for i, t in enumerate(texts)],
+        WEB_REQUESTS,
+    )
+    answers, meetings = sr.answer_search_requests(requests, sr.search_tables(rows, search_text(rows)))
+    listed = meetings.groupBy("request_id").agg(F.sort_array(F.collect_set("code")).alias("codes")).collect()
+    found = {r.request_id: r.codes for r in listed}
+    for i, text in enumerate(texts):
+        query = "!" if text == "%21" else text
+        assert found.get(i, []) == [r.code for r in match_courses(rows, "201609", query, 4).collect()], text
+    assert {r.request_id: r.courses for r in answers.collect()} == {i: len(found.get(i, [])) for i in range(len(texts))}
+
+
 def test_names_written_differently(spark):
     people = spark.createDataFrame([("Élan", "Zoé ", None, None, None), ("Sørli", "Bo", None, None, None)], ROSTER)
     names = ["ZOE elan", "Zoé  Élan", "Bo Sorli", "Bo Sørli"]
