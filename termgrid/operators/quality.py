@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.columns import end_minute, start_minute, subject_of
 from termgrid.schemas import SCHEDULE_COLUMNS
+from termgrid.session import stored
+
+# Hashes of repeated rows that every task may hold, about 100 MB.
+MAX_BROADCAST_HASHES = 4_000_000
 
 CHECKS = [
     "partial_times",
@@ -35,25 +39,34 @@ def _row_checks() -> dict[str, F.Column]:
     }
 
 
-def _grouped(schedule: DataFrame) -> DataFrame:
-    """Distinct rows with their copy count (NULL equal to NULL)."""
-    return schedule.groupBy(*SCHEDULE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+def _split_by_copies(schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely have no copy, and distinct rows that may have some with their number of copies.
+
+    Copies have equal hashes, so whole rows are brought together only where a hash
+    occurs more than once. NULL equals NULL.
+    """
+    hashed = schedule.withColumn("_hash", F.xxhash64(*SCHEDULE_COLUMNS))
+    repeated = stored(hashed.groupBy("_hash").count().where("count > 1").select("_hash"), "repeated-hashes")
+    if repeated.count() <= MAX_BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
+    single = hashed.join(repeated, "_hash", "left_anti").select(*SCHEDULE_COLUMNS)
+    copies = hashed.join(repeated, "_hash", "left_semi").groupBy(*SCHEDULE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return single, copies
+
+
+def _failed_checks() -> F.Column:
+    """Names of the rules that a row breaks on its own."""
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in _row_checks().items()]), lambda x: x.isNotNull())
 
 
 def schedule_checks(schedule: DataFrame) -> DataFrame:
-    """Rows breaking each of the eight rules, always all eight.
+    """Rows breaking each of the eight rules, always all eight."""
+    return count_failed(quarantine_rows(schedule))
 
-    One aggregation over distinct rows with their copy counts serves every
-    rule, the repeated-row rule included (copies beyond the first).
-    """
-    g = _grouped(schedule)
-    checks = _row_checks()
-    aggs = [
-        F.coalesce(F.sum(F.when(cond, F.col("_copies")).otherwise(0)), F.lit(0)).cast("long").alias(name)
-        for name, cond in checks.items()
-    ]
-    aggs.append(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeated_rows"))
-    wide = g.agg(*aggs)
+
+def count_failed(quarantined: DataFrame) -> DataFrame:
+    """Rows breaking each of the eight rules, from those of :func:`quarantine_rows`."""
+    wide = quarantined.agg(*[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in CHECKS])
     stack = ", ".join(f"'{c}', `{c}`" for c in CHECKS)
     return wide.selectExpr(f"stack({len(CHECKS)}, {stack}) as (check, rows)")
 
@@ -64,23 +77,15 @@ def quarantine_rows(schedule: DataFrame) -> DataFrame:
     Of a set of repeated rows the first copy only fails its other rules;
     each further copy also fails 'repeated_rows'.
     """
-    g = _grouped(schedule)
-    checks = _row_checks()
-    names = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),
-        lambda x: x.isNotNull(),
-    )
-    rows = g.withColumn("_row_checks", names).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    )
+    single, copies = _split_by_copies(schedule)
+    numbered = copies.withColumn("failed_checks", _failed_checks()).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     failed = F.when(
-        F.col("_copy") > 1, F.array_append(F.col("_row_checks"), F.lit("repeated_rows"))
-    ).otherwise(F.col("_row_checks"))
-    return (
-        rows.withColumn("failed_checks", failed)
-        .where(F.size("failed_checks") > 0)
-        .select(*SCHEDULE_COLUMNS, "failed_checks")
+        F.col("_copy") > 1, F.array_append(F.col("failed_checks"), F.lit("repeated_rows"))
+    ).otherwise(F.col("failed_checks"))
+    rows = single.withColumn("failed_checks", _failed_checks()).unionByName(
+        numbered.select(*SCHEDULE_COLUMNS, failed.alias("failed_checks"))
     )
+    return rows.where(F.size("failed_checks") > 0)
 
 
 def _day_rank(d: F.Column) -> F.Column:

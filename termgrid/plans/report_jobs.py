@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.operators import availability, conflicts, enrolment, graph, prerequisites, quality, search, teaching_load
-from termgrid.session import new_path
+from termgrid.session import new_path, stored
 from termgrid.sources.tables import read_roster, read_schedule, read_table
 
 SUBJECT = "COMP"
@@ -441,11 +441,7 @@ def teaching_schedule_report(spark: SparkSession, root: str) -> DataFrame:
 
 def schedule_checks(spark: SparkSession, root: str) -> DataFrame:
     """Rule-breaking row counts; failing rows go to a quarantine table."""
-    schedule = read_schedule(spark, root)
-    quality.quarantine_rows(schedule).write.mode("errorifexists").parquet(
-        new_path(spark, "schedule-quarantine")
-    )
-    return quality.schedule_checks(schedule)
+    return quality.count_failed(stored(quality.quarantine_rows(read_schedule(spark, root)), "schedule-quarantine"))
 
 
 def sections_from_meetings(spark: SparkSession, root: str) -> DataFrame:

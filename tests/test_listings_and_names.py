@@ -8,7 +8,7 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
-from termgrid.operators import availability, conflicts, enrolment, graph, listings, prerequisites, teaching_load
+from termgrid.operators import availability, conflicts, enrolment, graph, listings, prerequisites, quality, teaching_load
 from termgrid.operators import free_room_requests as fr
 from termgrid.operators import search_requests as sr
 from termgrid.operators.extract import extract_schedule
@@ -77,6 +77,15 @@ def test_clashes_need_every_pair_of_sections(spark):
     assert rows_of(conflicts.unavoidable_clashes(rows, "COMP")) == {("201609", a, b, 2, 1): 1, ("201609", c, b, 1, 1): 1}
 
 
+def test_only_rows_with_a_repeated_hash_are_grouped(spark):
+    rows = schedule(spark, {"crn": "1"}, {"crn": "1"}, {"crn": "1"}, {"crn": "2", "weekday": "?"}, {"crn": "3"})
+    single, copies = quality._split_by_copies(rows)
+    assert sorted(r.crn for r in single.collect()) == ["2", "3"]
+    assert [(r.crn, r._copies) for r in copies.collect()] == [("1", 3)]
+    failed = rows_of(quality.quarantine_rows(rows).select("crn", "failed_checks"))
+    assert failed == {("1", ("repeated_rows",)): 2, ("2", ("bad_weekday",)): 1}
+
+
 def test_searches_go_on_until_they_have_their_courses(spark, monkeypatch):
     monkeypatch.setattr(sr, "FIRST_PART", 2)
     monkeypatch.setattr(sr, "PART_GROWTH", 3)
