@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.columns import ascii_lower, end_minute, ilike_ascii, start_minute, times_known
 from termgrid.operators.availability import occupancy
+from termgrid.session import stored
 
-# Instructor meetings are bucketed by hour of day for the overlap join.
+# Meetings of course patterns are bucketed by hour of day for the overlap join.
 BUCKET_MIN = 60
 
 
@@ -97,9 +98,11 @@ def instructor_conflicts(schedule: DataFrame) -> DataFrame:
 def unavoidable_clashes(schedule: DataFrame, subject: str) -> DataFrame:
     """Pairs of a subject's courses whose lecture sections all overlap each other in a term.
 
-    Sections of a course that meet at the same times are compared once, for all
-    of them. A course with a section that has no known times clashes with none.
-    Meetings meet in the hour in which the later one starts.
+    Sections that meet at the same times share a pattern, and each two patterns of a
+    term are compared once, in the hour in which the later meeting starts. Courses with the same
+    patterns share a timetable. Timetables are brought together by their first patterns
+    and the rest of their patterns is looked at then. A course with a section that has no
+    known times clashes with none.
     """
     code = ascii_lower(F.col("code"))
     timed = times_known() & (end_minute() > start_minute())
@@ -109,28 +112,49 @@ def unavoidable_clashes(schedule: DataFrame, subject: str) -> DataFrame:
         .groupBy("semester", "code", "crn")
         .agg(F.sort_array(F.collect_set(F.when(timed, meeting))).alias("meetings"))
     )
-    patterns = sections.groupBy("semester", "code", "meetings").agg(
-        F.min("crn").alias("pattern"), F.count(F.lit(1)).alias("sections")
+    courses = stored(
+        sections.groupBy("semester", "code")
+        .agg(F.count(F.lit(1)).alias("sections"), F.sort_array(F.collect_set("meetings")).alias("timetable"))
+        .where(F.size(F.get("timetable", 0)) > 0),
+        "lecture-courses",
     )
-    courses = (
-        patterns.groupBy("semester", "code")
-        .agg(F.sum("sections").alias("sections"), F.count(F.lit(1)).alias("patterns"), F.min(F.size("meetings")).alias("least"))
-        .where("least > 0").drop("least")
+    timetables = stored(
+        courses.groupBy("semester", "timetable").agg(F.sort_array(F.collect_list(F.struct("code", "sections"))).alias("courses"))
+        .withColumn("first", F.get("timetable", 0)),
+        "timetables",
     )
-    rows = patterns.join(courses.select("semester", "code"), ["semester", "code"]).select(
-        "semester", "code", "pattern", F.inline("meetings")
+    patterns = stored(
+        timetables.select("semester", F.col("first").alias("meetings")).distinct().withColumn("pattern", F.monotonically_increasing_id()),
+        "first-patterns",
     )
+    rows = patterns.select("semester", "pattern", F.inline("meetings"))
     hour = F.sequence(F.floor(F.col("s") / BUCKET_MIN), F.floor((F.col("e") - 1) / BUCKET_MIN))
-    earlier = rows.select("semester", "weekday", F.struct("code", "pattern").alias("x"), F.col("s").alias("s_x"),
-                          F.col("e").alias("e_x"), F.explode(hour).alias("hour"))
-    later = rows.select("semester", "weekday", F.struct("code", "pattern").alias("y"), "s", F.floor(F.col("s") / BUCKET_MIN).alias("hour"))
-    overlaps = (
-        earlier.join(later, ["semester", "weekday", "hour"])
-        .where("x.code != y.code AND s_x <= s AND s < e_x")
-        .select("semester", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        .groupBy("semester", F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b")).agg(F.count(F.lit(1)).alias("overlapping"))
+    earlier = rows.select("semester", "weekday", F.col("pattern").alias("x"), F.col("s").alias("s_x"), F.col("e").alias("e_x"), F.explode(hour).alias("hour"))
+    later = rows.select("semester", "weekday", F.col("pattern").alias("y"), "s", F.floor(F.col("s") / BUCKET_MIN).alias("hour"))
+    overlapping = (
+        earlier.join(later, ["semester", "weekday", "hour"]).where("s_x <= s AND s < e_x")
+        .select(F.explode(F.array(F.struct(F.col("x").alias("a"), F.col("y").alias("b")), F.struct(F.col("y").alias("a"), F.col("x").alias("b")))).alias("p"))
+        .distinct().select("p.*")
     )
-    for side in ("a", "b"):
-        own = courses.select("semester", *(F.col(c).alias(f"{c}_{side}") for c in ("code", "sections", "patterns")))
-        overlaps = overlaps.join(own, ["semester", f"code_{side}"])
-    return overlaps.where("overlapping = patterns_a * patterns_b").select("semester", "code_a", "code_b", "sections_a", "sections_b")
+    numbered = timetables.join(patterns.withColumnRenamed("meetings", "first"), ["semester", "first"])
+    a, b = (
+        numbered.select("semester", F.col("pattern").alias(side), F.col("timetable").alias(f"timetable_{side}"), F.col("courses").alias(f"courses_{side}"))
+        for side in ("a", "b")
+    )
+    # Both orders of two timetables meet, so each pair of courses is kept in the order of their codes.
+    return (
+        a.join(overlapping, "a").join(b.drop("semester"), "b").where(_all_overlap(F.col("timetable_a"), F.col("timetable_b")))
+        .select("semester", F.explode("courses_a").alias("a"), "courses_b")
+        .select("semester", "a", F.explode("courses_b").alias("b")).where("a.code < b.code")
+        .select("semester", F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"),
+                F.col("a.sections").alias("sections_a"), F.col("b.sections").alias("sections_b"))
+    )
+
+
+def _all_overlap(one: Column, other: Column) -> Column:
+    """Whether every pattern of one timetable overlaps every pattern of the other."""
+
+    def overlap(x: Column, y: Column) -> Column:
+        return (x["weekday"] == y["weekday"]) & (x["s"] < y["e"]) & (y["s"] < x["e"])
+
+    return F.forall(one, lambda p: F.forall(other, lambda q: F.exists(p, lambda x: F.exists(q, lambda y: overlap(x, y)))))

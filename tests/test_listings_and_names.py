@@ -77,6 +77,16 @@ def test_clashes_need_every_pair_of_sections(spark):
     assert rows_of(conflicts.unavoidable_clashes(rows, "COMP")) == {("201609", a, b, 2, 1): 1, ("201609", c, b, 1, 1): 1}
 
 
+def test_courses_with_one_timetable_are_compared_together(spark):
+    codes = [f"COMP 1{i:03}U" for i in range(60)]
+    rows = schedule(spark, *(at(9 + i % 2, 10 + i % 2, code=c, crn=str(i)) for i, c in enumerate(codes)))
+    found = conflicts.unavoidable_clashes(rows, "COMP")
+    assert found.count() == 2 * 30 * 29 // 2
+    # Only the two timetables are brought together by hour, not the courses.
+    stages = [p for p in found.inputFiles() if "first-patterns" in p]
+    assert stages and spark.read.parquet(*stages).count() == 2
+
+
 def test_only_rows_with_a_repeated_hash_are_grouped(spark):
     rows = schedule(spark, {"crn": "1"}, {"crn": "1"}, {"crn": "1"}, {"crn": "2", "weekday": "?"}, {"crn": "3"})
     single, copies = quality._split_by_copies(rows)
