@@ -37,62 +37,23 @@ def room_conflicts(schedule: DataFrame) -> DataFrame:
 def instructor_conflicts(schedule: DataFrame) -> DataFrame:
     """Instructors in two sections at overlapping times on one weekday.
 
-    An equi-join on (term, instructor, weekday, hour bucket) replaces the
-    inequality join: the earlier-starting meeting is listed in every hour
-    it covers, the other only in the hour it starts, so each overlapping
-    pair meets in exactly the bucket of the later start.
+    Meetings are dealt out once, by term, instructor and weekday. Repeated rows are
+    dropped and meetings compared where they then are.
     """
+    day = ["semester", "instructor", "weekday"]
     rows = (
         schedule.where(
             times_known()
             & (F.col("instructor") != "TBA")
             & ~ilike_ascii(F.col("instructor"), "X %")
         )
-        .select(
-            "semester",
-            "instructor",
-            "weekday",
-            "crn",
-            start_minute().alias("s"),
-            end_minute().alias("e"),
-        )
+        .select(*day, "crn", start_minute().alias("s"), end_minute().alias("e"))
+        .repartition(*day)
         .distinct()
     )
-    covering = rows.where(F.col("e") > F.col("s")).select(
-        "semester",
-        "instructor",
-        "weekday",
-        F.col("crn").alias("crn_x"),
-        F.col("s").alias("s_x"),
-        F.col("e").alias("e_x"),
-        F.explode(
-            F.sequence(
-                F.floor(F.col("s") / BUCKET_MIN).cast("int"),
-                F.floor((F.col("e") - 1) / BUCKET_MIN).cast("int"),
-            )
-        ).alias("bucket"),
-    )
-    starting = rows.select(
-        "semester",
-        "instructor",
-        "weekday",
-        F.col("crn").alias("crn_y"),
-        F.col("s").alias("s_y"),
-        F.col("e").alias("e_y"),
-        F.floor(F.col("s") / BUCKET_MIN).cast("int").alias("bucket"),
-    )
-    pairs = covering.join(starting, ["semester", "instructor", "weekday", "bucket"]).where(
-        (F.col("crn_x") != F.col("crn_y"))
-        & (F.col("s_x") <= F.col("s_y"))
-        & (F.col("s_y") < F.col("e_x"))
-        & (F.col("s_x") < F.col("e_y"))
-    )
-    return pairs.groupBy(
-        "semester",
-        "instructor",
-        F.least("crn_x", "crn_y").alias("crn_a"),
-        F.greatest("crn_x", "crn_y").alias("crn_b"),
-    ).agg(F.count_distinct("weekday").alias("days"))
+    a, b = (rows.select(*day, *(F.col(c).alias(f"{c}_{side}") for c in ("crn", "s", "e"))) for side in ("a", "b"))
+    pairs = a.join(b, day).where("crn_a < crn_b AND s_a < e_b AND s_b < e_a")
+    return pairs.groupBy("semester", "instructor", "crn_a", "crn_b").agg(F.count_distinct("weekday").alias("days"))
 
 
 def unavoidable_clashes(schedule: DataFrame, subject: str) -> DataFrame:

@@ -96,6 +96,15 @@ def test_only_rows_with_a_repeated_hash_are_grouped(spark):
     assert failed == {("1", ("repeated_rows",)): 2, ("2", ("bad_weekday",)): 1}
 
 
+def test_instructor_conflicts_deal_meetings_out_once(spark, capsys):
+    rows = schedule(spark, at(9, 11, crn="2"), at(10, 12, crn="1"), at(11, 12, crn="3"), at(9, 11, crn="2", weekday="T"),
+                    at(10, 12, crn="1", weekday="T"), at(10, 12, crn="1", weekday="T"), at(12, 11, crn="4"))
+    found = conflicts.instructor_conflicts(rows)
+    assert rows_of(found) == {("201609", "Ada Stone", "1", "2", 2): 1, ("201609", "Ada Stone", "1", "3", 1): 1}
+    found.explain()
+    assert "weekday#" in (plan := capsys.readouterr().out) and "bucket" not in plan
+
+
 def test_searches_go_on_until_they_have_their_courses(spark, monkeypatch):
     monkeypatch.setattr(sr, "FIRST_PART", 2)
     monkeypatch.setattr(sr, "PART_GROWTH", 3)
