@@ -35,8 +35,11 @@ from termgrid.functions.columns import (
     times_known,
     weekday_order,
 )
+from termgrid.session import spread
 
 FULL_DAY = (1 << SLOTS_PER_DAY) - 1
+# Tasks that a term's rooms are dealt out to when the windows of all terms are listed.
+TERM_SHARES = 16
 
 
 def _mask_col(day: str) -> str:
@@ -536,7 +539,8 @@ def free_windows_all_terms(
 
     Rows equal find_free_rooms(term, n=...) without avoid list or filters,
     for every term of the schedule, with n added: one pass over the masks
-    serves all lengths and terms.
+    serves all lengths and terms. The masks are dealt out by term, as they are far
+    fewer than the windows made from them.
     """
     ns = sorted({int(n) for n in ns})
     days = teaching_day_list(schedule)
@@ -548,7 +552,8 @@ def free_windows_all_terms(
         ).select("n", "semester", "weekday", "room", "campus", "flex", "capacity", "i", "j",
                  "start", "end").where("false")
     out = (
-        pm.withColumn("weekday", F.explode(F.array(*[F.lit(d) for d in days])))
+        spread(pm.withColumn("_share", F.pmod(F.xxhash64("room"), F.lit(TERM_SHARES))), "semester", "_share")
+        .withColumn("weekday", F.explode(F.array(*[F.lit(d) for d in days])))
         .withColumn("_m", _day_mask(F.col("weekday")))
         .withColumn("n", F.explode(F.array(*[F.lit(n) for n in ns])))
         .withColumn("i", F.explode(_window_starts(F.col("_m"), F.col("n"))))

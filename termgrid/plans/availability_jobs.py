@@ -236,4 +236,4 @@ def free_room_listing(spark: SparkSession, root: str) -> DataFrame:
 def free_windows_all_terms(spark: SparkSession, root: str) -> DataFrame:
     """Windows of one to eight slots for every term, written by term for serving and read back."""
     windows = av.free_windows_all_terms(read_schedule(spark, root), range(1, 9))
-    return stored(windows, "free-windows", "semester")
+    return stored(windows, "free-windows", "semester", dealt_out=True)

@@ -126,6 +126,15 @@ def test_searches_go_on_until_they_have_their_courses(spark, monkeypatch):
     assert {r.request_id: r.courses for r in answers.collect()} == {i: len(found.get(i, [])) for i in range(len(texts))}
 
 
+def test_windows_of_all_terms_are_made_where_the_masks_were_dealt_to(spark, capsys):
+    found = availability.free_windows_all_terms(schedule(spark, at(9, 10), at(9, 10, semester="201701")), [20, 21])
+    assert rows_of(found.select("semester", "n", "weekday", "i")) == {("201609", 20, "M", 4): 1, ("201701", 20, "M", 4): 1}
+    found.explain()
+    # A plan is printed from its last step on: no rows are dealt out after windows are made.
+    plan = capsys.readouterr().out
+    assert "REPARTITION" in plan and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_names_written_differently(spark):
     people = spark.createDataFrame([("Élan", "Zoé ", None, None, None), ("Sørli", "Bo", None, None, None)], ROSTER)
     names = ["ZOE elan", "Zoé  Élan", "Bo Sorli", "Bo Sørli"]
