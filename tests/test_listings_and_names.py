@@ -209,6 +209,19 @@ def test_rooms_alike_are_counted_once_for_all_requests(spark):
     assert windows.count() == large
 
 
+def test_responses_dont_grow_with_requests_times_meetings(spark):
+    # made-up course and requests
+    rows = schedule(spark, *({"code": "MATH 1010U", "room": f"Hall {i}"} for i in range(30) for _ in range(2)))
+    term = rows.first()["semester"]
+    requests = spark.createDataFrame(
+        [(i, AT, AT, "/q/search", f"semester={term}&search=math{'+none' * (i % 2)}", "10.0.0.1") for i in range(40)], WEB_REQUESTS)
+    tables = sr.search_tables(rows, search_text(rows))
+    answers, responses = sr.search_responses(requests, tables)
+    assert rows_of(answers) == {(i, "ok", 1, 30): 1 for i in range(40)}
+    assert [(sorted(r.request_ids), len(r.meetings)) for r in responses.collect()] == [(list(range(40)), 30)]
+    assert sr.answer_search_requests(requests, tables)[1].distinct().count() == 40 * 30
+
+
 @pytest.mark.parametrize("kind", ["free", "search"])
 def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path, kind):
     root = f"{data_dir}/sf0.001"
