@@ -11,6 +11,10 @@ exactly-once.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,6 +24,7 @@ from termgrid.operators import extract as ex
 from termgrid.operators import free_room_requests as fr
 from termgrid.operators import search_requests as sr
 from termgrid.operators.search import search_text
+from termgrid.session import new_path
 from termgrid.sources import snapshot
 
 PAGE_COLUMNS = ["page_id", "crawl_id"] + schemas.SCHEDULE_COLUMNS
@@ -186,14 +191,29 @@ def published(spark: SparkSession, snapshot_root: str) -> DataFrame:
 # ------------------------------------------------------------ request streams
 
 
-def pinned(spark: SparkSession, schedule: DataFrame, root: str) -> DataFrame:
-    """The schedule as it was when a stream first started with this folder."""
+def pinned(spark: SparkSession, build: Callable[[Callable[[DataFrame, str], DataFrame]], Any], root: str) -> Any:
+    """What ``build`` made of the schedule when a stream first started with this folder.
+
+    ``build`` gets a function that keeps a table under a name. The stamp is written
+    after the last table, so a first start that was broken off leaves none to go on from.
+    """
     version = "first-start"
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(f"{root}/tables/{folder}/{name}")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/tables/{folder}/{name}")
+        return kept(df, name)
+
     try:
-        return snapshot.read_snapshot(spark, root, "schedule", version)
+        folder = snapshot.read_snapshot(spark, root, "folder", version).first()["folder"]
     except snapshot.SnapshotError:
-        snapshot.write_snapshot(spark, {"schedule": schedule}, root, version)
-        return snapshot.read_snapshot(spark, root, "schedule", version)
+        folder = uuid.uuid4().hex
+        tables = build(keep)
+        snapshot.write_snapshot(spark, {"folder": spark.createDataFrame([(folder,)], "folder string")}, root, version)
+        return tables
+    return build(kept)
 
 
 def request_stream(
@@ -210,9 +230,9 @@ def request_stream(
     ``kind`` is 'free' or 'search'. A request_id logged twice is answered
     once, however late the copy arrives (the seen ids live in the
     checkpoint's state store). Answers go to ``out_root/answers``; ok
-    free-room windows or search meetings to ``out_root/details``. The schedule is
-    kept under ``out_root/schedule`` at the first start, and a restarted stream goes
-    on answering from that one.
+    free-room windows or search meetings to ``out_root/details``. What requests are
+    answered from is made of the schedule at the first start and kept under
+    ``out_root/schedule``, and a restarted stream goes on answering from that.
     """
     route = {"free": "/q/free", "search": "/q/search"}[kind]
     stream = (
@@ -222,14 +242,17 @@ def request_stream(
     )
 
     # The schedule side is built here, once for all batches.
-    schedule = pinned(spark, schedule, f"{out_root}/schedule")
     if kind == "free":
-        answer, tables = fr.answer_free_room_requests, fr.room_tables(schedule)
+        answer, build = fr.answer_free_room_requests, lambda store: fr.room_tables(schedule, store=store)
     else:
-        answer, tables = sr.answer_search_requests, sr.search_tables(schedule, search_text(schedule))
+        answer, build = sr.search_responses, lambda store: sr.search_tables(schedule, search_text(schedule), store)
+    tables = pinned(spark, build, f"{out_root}/schedule")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        answers, details = answer(batch, tables)
+        # A stream's own session plans without measured sizes, so its batch is stored and answered in the caller's.
+        landed = new_path(spark, "landed-requests")
+        batch.write.parquet(landed)
+        answers, details = answer(spark.read.schema(batch.schema).parquet(landed), tables)
         _write_batch(answers, f"{out_root}/answers", batch_id, [])
         _write_batch(details, f"{out_root}/details", batch_id, [])
 

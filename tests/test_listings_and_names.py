@@ -222,6 +222,21 @@ def test_responses_dont_grow_with_requests_times_meetings(spark):
     assert sr.answer_search_requests(requests, tables)[1].distinct().count() == 40 * 30
 
 
+def test_a_stream_keeps_the_tables_of_its_first_whole_start(spark, tmp_path):
+    def build(n, broken=False):
+        def tables(store):
+            kept = store(spark.range(n), "numbers")
+            if broken:
+                raise ValueError("stopped")
+            return kept
+        return tables
+
+    root = str(tmp_path / "kept")
+    with pytest.raises(ValueError):
+        pipelines.pinned(spark, build(2, broken=True), root)
+    assert [pipelines.pinned(spark, build(n), root).count() for n in (3, 9)] == [3, 3]
+
+
 @pytest.mark.parametrize("kind", ["free", "search"])
 def test_request_stream_goes_on_after_a_stop(spark, data_dir, tmp_path, kind):
     root = f"{data_dir}/sf0.001"
