@@ -222,6 +222,19 @@ def test_responses_dont_grow_with_requests_times_meetings(spark):
     assert sr.answer_search_requests(requests, tables)[1].distinct().count() == 40 * 30
 
 
+def test_words_meet_only_the_runs_that_hold_them(spark):
+    # made-up courses and requests
+    rows = schedule(spark, *({"code": f"MATH {1000 + i}U", "title": "Electromagnetism"} for i in range(30)))
+    term = rows.first()["semester"]
+    tables = sr.search_tables(rows, search_text(rows))
+    assert [r.run for r in tables.pieces.where("piece = 'math1007'").collect()] == ["math1007u"]
+    searches = ["MATH1007", "lectromagnetis", "electromagnetics"]
+    requests = spark.createDataFrame(
+        [(i, AT, AT, "/q/search", f"semester={term}&search={s}", "10.0.0.1") for i, s in enumerate(searches)], WEB_REQUESTS)
+    answers, _ = sr.search_responses(requests, tables)
+    assert rows_of(answers) == {(0, "ok", 1, 1): 1, (1, "ok", 30, 30): 1, (2, "ok", 0, 0): 1}
+
+
 def test_a_stream_keeps_the_tables_of_its_first_whole_start(spark, tmp_path):
     def build(n, broken=False):
         def tables(store):
